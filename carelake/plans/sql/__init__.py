@@ -1,21 +1,30 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
-Each ``<query>.sql`` file in this folder is a self-contained SELECT over the
-raw tables registered as views under their names (patients, visits,
-lab_results, patient_updates, visit_surveys). The files state each query's
-definition independently of the Spark code and are used to test it.
+Each ``<query>.sql`` file in this folder is the final part of a SELECT over
+the raw tables registered as views under their names (patients, visits,
+lab_results, patient_updates, visit_surveys). ``_staged_tables.sql`` holds
+the staged tables and marts as common table expressions; a query file either
+starts with a SELECT or continues that list with ``, name AS (...)``. The
+statements define each query independently of the Spark code and are used to
+test it.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_PRELUDE = "_staged_tables.sql"
+
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text for every statement in this folder."""
+    """Query name -> complete SQL statement for every query file in this folder."""
     folder = resources.files(__name__)
-    return {
-        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
-        for entry in folder.iterdir()
-        if entry.name.endswith(".sql") and not entry.name.startswith("_")
-    }
+    prelude = folder.joinpath(_PRELUDE).read_text(encoding="utf-8").strip()
+    statements = {}
+    for entry in folder.iterdir():
+        if not entry.name.endswith(".sql") or entry.name.startswith("_"):
+            continue
+        body = entry.read_text(encoding="utf-8").strip()
+        joiner = "" if body.startswith(",") else "\n"
+        statements[entry.name[: -len(".sql")]] = f"WITH\n{prelude}{joiner}\n{body}\n"
+    return statements

@@ -1,0 +1 @@
+SELECT * FROM department_metrics

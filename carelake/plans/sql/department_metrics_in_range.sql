@@ -1,0 +1,54 @@
+, ranged_visits AS (SELECT * FROM stg_visits WHERE visit_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'),
+ranged_department_visits AS (
+    SELECT department,
+        count(*) AS total_visits,
+        count(DISTINCT patient_id) AS unique_patients,
+        count(DISTINCT doctor_name) AS unique_doctors,
+        avg(duration_minutes) AS avg_visit_duration,
+        sum(visit_cost) AS total_revenue,
+        sum(insurance_coverage) AS total_insurance_payments,
+        sum(patient_payment) AS total_patient_payments,
+        count(CASE WHEN visit_type = 'Emergency' THEN 1 END) AS emergency_visits,
+        count(CASE WHEN follow_up_required THEN 1 END) AS followup_visits,
+        count(CASE WHEN visit_status = 'Completed' THEN 1 END) AS completed_visits,
+        count(CASE WHEN visit_status = 'Cancelled' THEN 1 END) AS cancelled_visits
+    FROM ranged_visits GROUP BY department
+),
+ranged_department_labs AS (
+    SELECT v.department,
+        count(l.lab_result_id) AS total_lab_tests,
+        count(CASE WHEN l.is_abnormal THEN 1 END) AS abnormal_tests,
+        count(DISTINCT l.test_type) AS unique_test_types,
+        avg(CASE WHEN l.test_type = 'Numeric' THEN l.numeric_result_value END) AS avg_numeric_result
+    FROM ranged_visits v LEFT JOIN stg_lab_results l ON v.visit_id = l.visit_id
+    GROUP BY v.department
+),
+ranged_metrics AS (
+    SELECT dv.department,
+        CAST(dv.total_visits AS BIGINT) AS total_visits,
+        CAST(dv.unique_patients AS BIGINT) AS unique_patients,
+        CAST(dv.unique_doctors AS BIGINT) AS unique_doctors,
+        dv.avg_visit_duration, dv.total_revenue, dv.total_insurance_payments, dv.total_patient_payments,
+        CAST(dv.emergency_visits AS BIGINT) AS emergency_visits,
+        CAST(dv.followup_visits AS BIGINT) AS followup_visits,
+        CAST(dv.completed_visits AS BIGINT) AS completed_visits,
+        CAST(dv.cancelled_visits AS BIGINT) AS cancelled_visits,
+        CAST(coalesce(dl.total_lab_tests, 0) AS BIGINT) AS total_lab_tests,
+        CAST(coalesce(dl.abnormal_tests, 0) AS BIGINT) AS abnormal_tests,
+        CAST(coalesce(dl.unique_test_types, 0) AS BIGINT) AS unique_test_types,
+        dl.avg_numeric_result,
+        round(dv.total_revenue / dv.total_visits, 2) AS avg_revenue_per_visit,
+        round(dv.avg_visit_duration / 60, 2) AS avg_visit_duration_hours,
+        round(CAST(dv.emergency_visits AS DOUBLE) * 100 / dv.total_visits, 2) AS emergency_visit_percentage,
+        round(CAST(dv.followup_visits AS DOUBLE) * 100 / dv.total_visits, 2) AS followup_visit_percentage,
+        round(CAST(dv.completed_visits AS DOUBLE) * 100 / dv.total_visits, 2) AS completion_rate,
+        CASE WHEN dv.avg_visit_duration < 30 THEN 'Efficient'
+             WHEN dv.avg_visit_duration BETWEEN 30 AND 60 THEN 'Standard'
+             ELSE 'Extended' END AS efficiency_category,
+        CASE WHEN CAST(dv.emergency_visits AS DOUBLE) * 100 / dv.total_visits > 20 THEN 'High Emergency'
+             WHEN CAST(dv.emergency_visits AS DOUBLE) * 100 / dv.total_visits BETWEEN 10 AND 20 THEN 'Moderate Emergency'
+             ELSE 'Low Emergency' END AS emergency_category,
+        TIMESTAMPTZ '2025-01-01 06:00:00+00' AS created_date
+    FROM ranged_department_visits dv LEFT JOIN ranged_department_labs dl ON dv.department = dl.department
+)
+SELECT * FROM ranged_metrics

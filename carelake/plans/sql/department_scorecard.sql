@@ -1,0 +1,2 @@
+SELECT department, total_visits, completion_rate, avg_visit_duration, avg_revenue_per_visit,
+    efficiency_category, emergency_category FROM department_metrics

@@ -1,0 +1,3 @@
+SELECT department, total_visits,
+    round(CAST(total_visits AS DOUBLE) * 100 / (SELECT sum(total_visits) FROM department_metrics), 2) AS visit_share_percentage
+FROM department_metrics

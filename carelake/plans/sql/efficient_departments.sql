@@ -1,0 +1,3 @@
+SELECT CAST(row_number() OVER (ORDER BY completion_rate DESC NULLS LAST, department ASC NULLS LAST) AS BIGINT) AS position,
+    department, completion_rate, avg_visit_duration, total_visits
+FROM department_metrics WHERE efficiency_category = 'Efficient'

@@ -1,0 +1,3 @@
+SELECT patient_id, first_name, last_name, age, insurance_provider, total_visits,
+    emergency_visits, visits_requiring_followup, total_visit_costs
+FROM patient_summary WHERE utilization_category = 'High Utilizer' AND emergency_visits > 2

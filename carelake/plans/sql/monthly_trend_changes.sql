@@ -1,0 +1,7 @@
+SELECT m.department, m.month, CAST(m.monthly_visits AS BIGINT) AS monthly_visits,
+    CAST(p.monthly_visits AS BIGINT) AS previous_visits,
+    CAST(m.monthly_visits - p.monthly_visits AS BIGINT) AS visit_change,
+    m.monthly_revenue, p.monthly_revenue AS previous_revenue,
+    m.monthly_revenue - p.monthly_revenue AS revenue_change
+FROM monthly_trends m LEFT JOIN monthly_trends p
+  ON m.department IS NOT DISTINCT FROM p.department AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)

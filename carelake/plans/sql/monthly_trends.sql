@@ -1,0 +1 @@
+SELECT department, month, CAST(monthly_visits AS BIGINT) AS monthly_visits, avg_monthly_duration, monthly_revenue FROM monthly_trends

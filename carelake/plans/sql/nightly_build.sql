@@ -1,0 +1,5 @@
+SELECT 'stg_patients' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stg_patients
+UNION ALL SELECT 'stg_visits', count(*) FROM stg_visits
+UNION ALL SELECT 'stg_lab_results', count(*) FROM stg_lab_results
+UNION ALL SELECT 'patient_summary', count(*) FROM patient_summary
+UNION ALL SELECT 'department_metrics', count(*) FROM department_metrics

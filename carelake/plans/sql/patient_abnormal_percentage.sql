@@ -1,0 +1,3 @@
+SELECT patient_id, total_lab_tests, abnormal_results,
+    CASE WHEN total_lab_tests > 0 THEN round(CAST(abnormal_results AS DOUBLE) * 100 / total_lab_tests, 2) ELSE 0.0 END AS abnormal_percentage
+FROM patient_summary

@@ -1,0 +1 @@
+SELECT * FROM patient_summary

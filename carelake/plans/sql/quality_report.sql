@@ -1,0 +1,31 @@
+, checks AS (
+SELECT 'patients' AS model, 'patient_id' AS column_name, 'unique' AS test, (SELECT count(*) FROM (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'patients', 'patient_id', 'not_null', (SELECT count(*) FROM patients WHERE patient_id IS NULL)
+UNION ALL SELECT 'visits' AS model, 'visit_id' AS column_name, 'unique' AS test, (SELECT count(*) FROM (SELECT visit_id FROM visits WHERE visit_id IS NOT NULL GROUP BY visit_id HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'visits', 'visit_id', 'not_null', (SELECT count(*) FROM visits WHERE visit_id IS NULL)
+UNION ALL SELECT 'visits', 'patient_id', 'not_null', (SELECT count(*) FROM visits WHERE patient_id IS NULL)
+UNION ALL SELECT 'visits', 'patient_id', 'relationships', (SELECT count(*) FROM visits c WHERE c.patient_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = c.patient_id))
+UNION ALL SELECT 'lab_results' AS model, 'lab_result_id' AS column_name, 'unique' AS test, (SELECT count(*) FROM (SELECT lab_result_id FROM lab_results WHERE lab_result_id IS NOT NULL GROUP BY lab_result_id HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'lab_results', 'lab_result_id', 'not_null', (SELECT count(*) FROM lab_results WHERE lab_result_id IS NULL)
+UNION ALL SELECT 'lab_results', 'patient_id', 'not_null', (SELECT count(*) FROM lab_results WHERE patient_id IS NULL)
+UNION ALL SELECT 'lab_results', 'patient_id', 'relationships', (SELECT count(*) FROM lab_results c WHERE c.patient_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = c.patient_id))
+UNION ALL SELECT 'lab_results', 'visit_id', 'relationships', (SELECT count(*) FROM lab_results c WHERE c.visit_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM visits p WHERE p.visit_id = c.visit_id))
+UNION ALL SELECT 'stg_patients' AS model, 'patient_id' AS column_name, 'unique' AS test, (SELECT count(*) FROM (SELECT patient_id FROM stg_patients WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'stg_patients', 'patient_id', 'not_null', (SELECT count(*) FROM stg_patients WHERE patient_id IS NULL)
+UNION ALL SELECT 'stg_visits' AS model, 'visit_id' AS column_name, 'unique' AS test, (SELECT count(*) FROM (SELECT visit_id FROM stg_visits WHERE visit_id IS NOT NULL GROUP BY visit_id HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'stg_visits', 'visit_id', 'not_null', (SELECT count(*) FROM stg_visits WHERE visit_id IS NULL)
+UNION ALL SELECT 'stg_visits', 'patient_id', 'not_null', (SELECT count(*) FROM stg_visits WHERE patient_id IS NULL)
+UNION ALL SELECT 'stg_visits', 'patient_id', 'relationships', (SELECT count(*) FROM stg_visits c WHERE c.patient_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_patients p WHERE p.patient_id = c.patient_id))
+UNION ALL SELECT 'stg_lab_results' AS model, 'lab_result_id' AS column_name, 'unique' AS test, (SELECT count(*) FROM (SELECT lab_result_id FROM stg_lab_results WHERE lab_result_id IS NOT NULL GROUP BY lab_result_id HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'stg_lab_results', 'lab_result_id', 'not_null', (SELECT count(*) FROM stg_lab_results WHERE lab_result_id IS NULL)
+UNION ALL SELECT 'stg_lab_results', 'patient_id', 'not_null', (SELECT count(*) FROM stg_lab_results WHERE patient_id IS NULL)
+UNION ALL SELECT 'stg_lab_results', 'patient_id', 'relationships', (SELECT count(*) FROM stg_lab_results c WHERE c.patient_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_patients p WHERE p.patient_id = c.patient_id))
+UNION ALL SELECT 'stg_lab_results', 'visit_id', 'relationships', (SELECT count(*) FROM stg_lab_results c WHERE c.visit_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_visits p WHERE p.visit_id = c.visit_id))
+UNION ALL SELECT 'patient_summary', 'patient_id', 'unique', (SELECT count(*) FROM (SELECT patient_id FROM patient_summary WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1))
+UNION ALL SELECT 'patient_summary', 'patient_id', 'not_null', (SELECT count(*) FROM patient_summary WHERE patient_id IS NULL)
+UNION ALL SELECT 'department_metrics', 'department', 'unique', (SELECT count(*) FROM (SELECT department FROM department_metrics WHERE department IS NOT NULL GROUP BY department HAVING count(*) > 1))
+UNION ALL SELECT 'department_metrics', 'department', 'not_null', (SELECT count(*) FROM department_metrics WHERE department IS NULL)
+)
+SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures,
+    CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM checks

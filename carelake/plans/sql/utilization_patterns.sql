@@ -1,0 +1,3 @@
+SELECT utilization_category, CAST(count(*) AS BIGINT) AS patients,
+    CAST(sum(total_visits) AS BIGINT) AS total_visits, sum(total_visit_costs) AS total_visit_costs
+FROM patient_summary GROUP BY utilization_category
