@@ -64,15 +64,18 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
     return version
 
 
-def cluster_rows(df: DataFrame, keys: Sequence[str], num_partitions: int | None = None) -> DataFrame:
-    """Range-partition on ``keys`` and sort each partition by them.
-
-    A hot key value (one date holding a third of the rows) is spread over
-    several tasks, while each task still covers one contiguous, sorted key
-    range: few files per partition folder and tight row-group statistics.
+def cluster_rows(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition and sort each task's rows by ``cluster_by``.
+
+    The ``rebalance`` hint hash-distributes on the partition columns and lets
+    adaptive execution split a hot partition value (one date holding a third
+    of the rows) over several tasks and merge small ones, without the extra
+    pass over the input that range partitioning needs for its sample. Each
+    partition folder gets few files, sorted inside for tight row-group
+    statistics. Without partition columns the rows are rebalanced evenly.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
+    keys = [*partition_by, *cluster_by]
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
 
 
 def write_clustered(
@@ -80,11 +83,9 @@ def write_clustered(
     path: str,
     cluster_by: Sequence[str],
     partition_by: Sequence[str] = (),
-    num_partitions: int | None = None,
 ) -> str:
     """Store ``df`` with rows ordered by ``cluster_by`` inside each file."""
-    ordered = cluster_rows(df, list(partition_by) + list(cluster_by), num_partitions)
-    return write_table(ordered, path, partition_by)
+    return write_table(cluster_rows(df, list(partition_by), list(cluster_by)), path, partition_by)
 
 
 def write_partitioned(

@@ -64,3 +64,13 @@ def assert_same_rows(spark_df, root: str, sql: str):
     want.sort(key=_sort_key)
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), f"row differs:\n spark  {g}\n duckdb {w}"
+
+
+def assert_frames_close(got_df, want_df):
+    """Two Spark DataFrames hold the same rows, up to float rounding."""
+    assert got_df.columns == want_df.columns
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_df.collect()), key=_sort_key)
+    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
+    for g, w in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, w)), f"row differs:\n got  {g}\n want {w}"
