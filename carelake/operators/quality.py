@@ -275,44 +275,65 @@ CLINICAL_CHECKS = (
 )
 
 
+def _key_counts(df: DataFrame, column: str) -> DataFrame:
+    """Rows per value of ``column`` (NULL included): the grain every key check reads."""
+    return df.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+
+
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = CLINICAL_CHECKS) -> DataFrame:
     """Failures and status ('pass' or 'fail') for each check of a suite.
 
     failures: for unique, distinct non-NULL values seen more than once; for
     not_null, NULL rows; for relationships, child rows with a non-NULL key
-    matching no parent. The not-NULL checks of one table share a single
-    aggregation; the others are one aggregation each.
+    matching no parent.
+
+    Every check on a key column reads that column's per-value row counts,
+    built once per (table, column) and shared by all checks that name it:
+    partial aggregation collapses a hot key before the shuffle, and a
+    relationship check anti-joins distinct child keys with distinct parent
+    keys, then sums the child row counts, instead of joining every child row.
+    A not-NULL check on a column no other check reads is a single count.
     """
+    keyed = {(c.model, c.column_name) for c in checks if c.test != "not_null"}
+    keyed |= {(c.parent_model, c.parent_column) for c in checks if c.test == "relationships"}
+    counts = {k: _key_counts(tables[k[0]], k[1]) for k in keyed}
     frames = []
-    not_null: dict[str, list[str]] = {}
+    plain_not_null: dict[str, list[str]] = {}
     for check in checks:
-        if check.test == "not_null":
-            not_null.setdefault(check.model, []).append(check.column_name)
-    for model, columns in not_null.items():
-        counts = tables[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-        frames.append(
-            counts.unpivot([], columns, "column_name", "failures").select(
-                F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), "failures"
-            )
-        )
-    for check in checks:
-        df = tables[check.model]
+        if check.test == "not_null" and (check.model, check.column_name) not in keyed:
+            plain_not_null.setdefault(check.model, []).append(check.column_name)
+            continue
+        per_key = counts[(check.model, check.column_name)]
         if check.test == "unique":
-            violations = check_unique(df, check.column_name)
-        elif check.test == "relationships":
-            violations = check_relationship(df, check.column_name, tables[check.parent_model], check.parent_column)
+            failures = per_key.where(F.col("_key").isNotNull() & (F.col("_rows") > 1)).agg(F.count(F.lit(1)).alias("failures"))
         elif check.test == "not_null":
-            continue
+            failures = per_key.where(F.col("_key").isNull()).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
+        elif check.test == "relationships":
+            parent = counts[(check.parent_model, check.parent_column)].where(F.col("_key").isNotNull()).select(
+                F.col("_key").alias("_parent_key")
+            )
+            failures = (
+                per_key.where(F.col("_key").isNotNull())
+                .join(parent, F.col("_key") == F.col("_parent_key"), "left_anti")
+                .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
+            )
         else:
             raise ValueError(f"unknown test {check.test!r}")
         frames.append(
-            violations.agg(F.count(F.lit(1)).alias("failures")).select(
+            failures.select(
                 F.lit(check.model).alias("model"),
                 F.lit(check.column_name).alias("column_name"),
                 F.lit(check.test).alias("test"),
                 "failures",
             )
         )
+    for model, columns in plain_not_null.items():
+        nulls = tables[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        frames.append(
+            nulls.unpivot([], columns, "column_name", "failures").select(
+                F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), "failures"
+            )
+        )
     report = _union_all(frames)
     return report.select(
         "model",
