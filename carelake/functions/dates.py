@@ -19,12 +19,21 @@ def _date_lit(d) -> Column:
     return F.lit(d)
 
 
-def calculate_age(date_of_birth, as_of) -> Column:
+def calculate_age(date_of_birth, as_of, completed_years: bool = False) -> Column:
     """Age as a difference of calendar years; birthdays are ignored.
 
-    Someone born on 2006-12-31 is 18 on 2024-01-01. NULL when the birth date is NULL.
+    Someone born on 2006-12-31 is 18 on 2024-01-01. With ``completed_years``
+    the age counts only birthdays already reached (17 in that example).
+    NULL when the birth date is NULL.
     """
-    return (F.year(_date_lit(as_of)) - F.year(col(date_of_birth))).cast("bigint")
+    dob, day = col(date_of_birth), _date_lit(as_of)
+    years = F.year(day) - F.year(dob)
+    if completed_years:
+        before_birthday = (F.month(day) < F.month(dob)) | (
+            (F.month(day) == F.month(dob)) & (F.dayofmonth(day) < F.dayofmonth(dob))
+        )
+        years = years - F.when(before_birthday, 1).otherwise(0)
+    return years.cast("bigint")
 
 
 def days_between(start, end) -> Column:

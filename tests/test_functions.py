@@ -22,6 +22,12 @@ def test_age_counts_calendar_years(spark):
     assert df.select(R.calculate_age("dob", dt.date(2024, 1, 1))).first()[0] == 18
 
 
+def test_age_in_completed_years(spark):
+    df = spark.createDataFrame([(dt.date(2006, 12, 31),), (dt.date(2006, 1, 1),), (None,)], "dob date")
+    got = [r[0] for r in df.select(R.calculate_age("dob", dt.date(2024, 1, 1), completed_years=True)).collect()]
+    assert got == [17, 18, None]
+
+
 def test_age_group_boundaries(spark):
     got = many(spark, R.age_group, [-1, 17, 18, 64, 65, None], "bigint")
     assert got == ["Pediatric", "Pediatric", "Adult", "Adult", "Senior", "Senior"]
