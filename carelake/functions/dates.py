@@ -61,13 +61,20 @@ def combine_datetime(d, t) -> Column:
     """Date plus an 'HH:mm:ss' time of day as a zone-free timestamp.
 
     NULL when either part is NULL or the time is not exactly HH:mm:ss with
-    hours 00-23 (so '9:05' or '24:00:00' give NULL, never midnight).
+    hours 00-23 (so '9:05' or '24:00:00' give NULL, never midnight). The
+    timestamp is assembled from the parts, with no per-row text parsing.
     """
     date_c, time_c = col(d), col(t)
-    text = F.concat(date_c.cast("string"), F.lit(" "), time_c)
     return F.when(
         date_c.isNotNull() & time_c.rlike(TIME_OF_DAY_PATTERN),
-        F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")),
+        F.make_timestamp_ntz(
+            F.year(date_c),
+            F.month(date_c),
+            F.dayofmonth(date_c),
+            F.substring(time_c, 1, 2).cast("int"),
+            F.substring(time_c, 4, 2).cast("int"),
+            F.substring(time_c, 7, 2).cast("decimal(8,6)"),
+        ),
     )
 
 
