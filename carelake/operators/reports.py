@@ -484,3 +484,67 @@ def filter_date_range(df: DataFrame, column: str, start, end) -> DataFrame:
     folders before any file is opened.
     """
     return df.where(F.col(column).between(_day(start), _day(end)))
+
+
+def no_show_rate(visits: DataFrame) -> DataFrame:
+    """Per department and visit month: visits, no-shows, cancellations and the no-show percentage.
+
+    Statuses match exactly ('No-Show', 'Cancelled'); the NULL department is a group.
+    """
+    return (
+        visits.groupBy("department", R.date_bucket("visit_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.count_if(F.col("visit_status") == "No-Show").alias("no_shows"),
+            F.count_if(F.col("visit_status") == "Cancelled").alias("cancellations"),
+        )
+        .withColumn("no_show_rate", R.percentage("no_shows", "visits"))
+    )
+
+
+def survey_channel_summary(surveys: DataFrame, low: float = 1.0, high: float = 5.0) -> DataFrame:
+    """Per survey channel (lower-cased, trimmed; NULL is a group) and UTC month of submission.
+
+    surveys, scored (score present), avg_satisfaction over present scores
+    (out-of-scale scores count as given), out_of_scale (score outside
+    ``low``..``high``) and commented (comment with any non-space character).
+    """
+    channel = R.trim_unicode(F.lower(F.col("channel")))
+    month = F.trunc(R.utc_date("submitted_at"), "month")
+    score = F.col("satisfaction_score")
+    return surveys.groupBy(channel.alias("channel"), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("surveys"),
+        F.count(score).alias("scored"),
+        F.avg(score).alias("avg_satisfaction"),
+        F.count_if(~score.between(low, high)).alias("out_of_scale"),
+        F.count_if(F.length(R.trim_unicode(F.col("comments"))) > 0).alias("commented"),
+    )
+
+
+def payer_mix_by_department(patients: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per department and insurance provider: visits, revenue and the provider's share of the department's revenue.
+
+    Visits pair with every staged patient row of their patient id (as in the
+    insurance reports). Visits are summed per (patient, department) and
+    patient rows counted per (patient, provider) before the join; the
+    department total is a window over the already aggregated
+    (department, provider) rows, one row per provider.
+    """
+    per_patient = visits.groupBy("patient_id", "department").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("visit_cost").alias("cost")
+    )
+    copies = patients.groupBy("patient_id", "insurance_provider").agg(F.count(F.lit(1)).alias("copies"))
+    c = F.col("copies")
+    mix = (
+        per_patient.join(copies, "patient_id")
+        .groupBy("department", "insurance_provider")
+        .agg(F.sum(c * F.col("n")).alias("visits"), F.sum(c * F.col("cost")).alias("revenue"))
+    )
+    department_revenue = F.sum("revenue").over(Window.partitionBy("department"))
+    return mix.select(
+        "department",
+        "insurance_provider",
+        "visits",
+        "revenue",
+        R.percentage(F.col("revenue"), department_revenue).alias("revenue_share"),
+    )

@@ -207,3 +207,18 @@ def rule_violations_job(spark: SparkSession, root: str, clock: Clock = Clock())
 def patient_phone_rules_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
     """Both phone validity rules side by side with the normalised phone."""
     return reports.phone_rules(staged_patients(spark, root, clock))
+
+
+def no_show_rate_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """No-show and cancellation figures per department and month."""
+    return reports.no_show_rate(staged_visits(spark, root, clock))
+
+
+def survey_channel_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Survey response and scores per channel and month."""
+    return reports.survey_channel_summary(read_raw(spark, root, "visit_surveys"))
+
+
+def payer_mix_by_department_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """Revenue share of each insurance provider within each department."""
+    return reports.payer_mix_by_department(staged_patients(spark, root, clock), staged_visits(spark, root, clock))
