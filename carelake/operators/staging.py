@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake import functions as R
-from carelake.schemas import LAB_RESULTS, PATIENTS, VISITS
+from carelake.schemas import LAB_RESULTS, PATIENTS
 
 # Fields a raw row must carry to be staged, per table, in the order reported.
 REQUIRED_FIELDS = {
