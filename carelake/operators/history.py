@@ -149,7 +149,12 @@ def snapshot(
 
 def attributes_as_of(history: DataFrame, at, key: str = "patient_id", attributes: Sequence[str] = PATIENT_COLUMNS) -> DataFrame:
     """The version of each key valid at ``at``: valid_from <= at < valid_to (or open)."""
-    at_c = at if isinstance(at, Column) else F.lit(at).cast("timestamp_ntz")
+    if isinstance(at, Column):
+        at_c = at
+    else:
+        # Built from text so the wall-clock moment never passes through a time zone.
+        text = at.isoformat(sep=" ") if hasattr(at, "isoformat") else str(at)
+        at_c = F.lit(text).cast("timestamp_ntz")
     return history.where(
         (F.col("valid_from") <= at_c) & (F.col("valid_to").isNull() | (at_c < F.col("valid_to")))
     ).select(*attributes, "valid_from")

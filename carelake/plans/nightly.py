@@ -49,7 +49,8 @@ def build_all(
     """Run the whole nightly build into ``namespace``; return the stored tables' row counts.
 
     Each table is stored as a new version of ``{namespace}/{table}``, so a
-    rerun replaces every table for readers and never appends. The quality
+    rerun replaces every table for readers and never appends. Raw rows that
+    staging drops are quarantined in ``{namespace}/rejected_rows``. The quality
     report is stored as ``{namespace}/quality_report``; with
     ``fail_on_check_failure`` a failing check stops the build after the
     report is recorded. Marts are also published as temporary views.
@@ -61,6 +62,10 @@ def build_all(
         "stg_visits": staging.stg_visits(raw["visits"], clock.run_ts),
         "stg_lab_results": staging.stg_lab_results(raw["lab_results"], clock.as_of, clock.run_ts),
     }
+    _step(
+        "store rejected_rows",
+        lambda: write_table(quality.rejected_staging_rows(raw), f"{ns}/rejected_rows"),
+    )
     stored: dict[str, DataFrame] = {}
     for name, df in staged_frames.items():
         columns = df.columns
