@@ -275,9 +275,20 @@ CLINICAL_CHECKS = (
 )
 
 
-def _key_counts(df: DataFrame, column: str) -> DataFrame:
-    """Rows per value of ``column`` (NULL included): the grain every key check reads."""
-    return df.groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+def _key_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows per (column, value) for several key columns of one table, in one scan.
+
+    The key columns are unpivoted into (``_column``, ``_key``) pairs (as text,
+    which keeps equality for the key types used) and counted together, so a
+    table is read once however many of its columns are checked, and partial
+    aggregation collapses hot values before the shuffle.
+    """
+    keys = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return (
+        keys.unpivot([], list(columns), "_column", "_key")
+        .groupBy("_column", "_key")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
 
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = CLINICAL_CHECKS) -> DataFrame:
@@ -287,33 +298,37 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = CL
     not_null, NULL rows; for relationships, child rows with a non-NULL key
     matching no parent.
 
-    Every check on a key column reads that column's per-value row counts,
-    built once per (table, column) and shared by all checks that name it:
-    partial aggregation collapses a hot key before the shuffle, and a
-    relationship check anti-joins distinct child keys with distinct parent
+    Every check reads per-value row counts of its key column, computed once
+    per table for all the table's checked columns and shared by all checks:
+    a relationship check anti-joins distinct child keys with distinct parent
     keys, then sums the child row counts, instead of joining every child row.
-    A not-NULL check on a column no other check reads is a single count.
     """
-    keyed = {(c.model, c.column_name) for c in checks if c.test != "not_null"}
-    keyed |= {(c.parent_model, c.parent_column) for c in checks if c.test == "relationships"}
-    counts = {k: _key_counts(tables[k[0]], k[1]) for k in keyed}
+    wanted: dict[str, list[str]] = {}
+    for c in checks:
+        pairs = [(c.model, c.column_name)]
+        if c.test == "relationships":
+            pairs.append((c.parent_model, c.parent_column))
+        for model, column in pairs:
+            if column not in wanted.setdefault(model, []):
+                wanted[model].append(column)
+    counts = {model: _key_counts(tables[model], columns) for model, columns in wanted.items()}
+
+    def per_key(model: str, column: str) -> DataFrame:
+        return counts[model].where(F.col("_column") == column)
+
     frames = []
-    plain_not_null: dict[str, list[str]] = {}
     for check in checks:
-        if check.test == "not_null" and (check.model, check.column_name) not in keyed:
-            plain_not_null.setdefault(check.model, []).append(check.column_name)
-            continue
-        per_key = counts[(check.model, check.column_name)]
+        keys = per_key(check.model, check.column_name)
         if check.test == "unique":
-            failures = per_key.where(F.col("_key").isNotNull() & (F.col("_rows") > 1)).agg(F.count(F.lit(1)).alias("failures"))
+            failures = keys.where(F.col("_key").isNotNull() & (F.col("_rows") > 1)).agg(F.count(F.lit(1)).alias("failures"))
         elif check.test == "not_null":
-            failures = per_key.where(F.col("_key").isNull()).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
+            failures = keys.where(F.col("_key").isNull()).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
         elif check.test == "relationships":
-            parent = counts[(check.parent_model, check.parent_column)].where(F.col("_key").isNotNull()).select(
+            parent = per_key(check.parent_model, check.parent_column).where(F.col("_key").isNotNull()).select(
                 F.col("_key").alias("_parent_key")
             )
             failures = (
-                per_key.where(F.col("_key").isNotNull())
+                keys.where(F.col("_key").isNotNull())
                 .join(parent, F.col("_key") == F.col("_parent_key"), "left_anti")
                 .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
             )
@@ -327,13 +342,6 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = CL
                 "failures",
             )
         )
-    for model, columns in plain_not_null.items():
-        nulls = tables[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-        frames.append(
-            nulls.unpivot([], columns, "column_name", "failures").select(
-                F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("test"), "failures"
-            )
-        )
     report = _union_all(frames)
     return report.select(
         "model",
