@@ -237,7 +237,7 @@ def insurance_distribution(patients: DataFrame) -> DataFrame:
 
 
 def phone_rules(patients: DataFrame) -> DataFrame:
-    """Staging's and the shared rule's verdict on each phone, with the normalised phone.
+    """Staging's and the shared rule's result for each phone, with the normalised phone.
 
     Both rules count characters, not digits: staging strips '-' and ' ',
     the shared rule strips '(', ')' and '-'.

@@ -87,6 +87,7 @@ def test_change_stream_equals_batch_upsert(spark, sf01, folders):
 
 
 def test_merge_latest_keeps_newer_stored_rows(spark):
+    # Made-up stored rows and changes for two patients.
     cols = "patient_id string, v string, updated_date timestamp_ntz, change_seq bigint"
     stored = spark.createDataFrame([("A", "new", dt.datetime(2024, 5, 1), 9), ("B", "old", None, None)], cols)
     late = spark.createDataFrame([("A", "late", dt.datetime(2024, 4, 1), 10), ("B", "b1", dt.datetime(2024, 1, 1), 1),
