@@ -36,3 +36,22 @@ def test_nightly_rerun_replaces_tables(spark, data_root):
     report = read_current(spark, f"{namespace}/quality_report")
     assert report.count() == 26
     assert spark.table("patient_summary").count() == first["patient_summary"]
+
+
+def test_stored_staged_visits_layout(spark, data_root):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from carelake.plans import staging_jobs
+    from carelake.sources.sinks import latest_version
+
+    df = staging_jobs.stg_visits_job(spark, f"{data_root}/sf0.001")
+    version = latest_version(spark, df.inputFiles()[0].split("/v-")[0].replace("file:", ""))
+    folders = [d for d in os.listdir(version) if d.startswith("visit_date=")]
+    assert len(folders) == df.select("visit_date").distinct().count()
+    for path in glob.glob(f"{version}/visit_date=*/*.parquet"):
+        rows = pq.read_table(path, columns=["patient_id", "department"]).to_pylist()
+        keys = [(r["patient_id"], r["department"] is not None, r["department"] or "") for r in rows]
+        assert keys == sorted(keys)
