@@ -55,3 +55,20 @@ def test_stored_staged_visits_layout(spark, data_root):
         rows = pq.read_table(path, columns=["patient_id", "department"]).to_pylist()
         keys = [(r["patient_id"], r["department"] is not None, r["department"] or "") for r in rows]
         assert keys == sorted(keys)
+
+
+def test_raw_rows_are_staged_or_rejected(spark, data_root):
+    from carelake.operators import quality
+    from carelake.sources.raw import read_raw
+
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_root}/{folder}"
+        raw = {n: read_raw(spark, root, n) for n in ("patients", "visits", "lab_results")}
+        rejected = {r["table_name"]: r["count"] for r in quality.rejected_staging_rows(raw).groupBy("table_name").count().collect()}
+        staged = {
+            "patients": staged_patients(spark, root).count(),
+            "visits": staged_visits(spark, root).count(),
+            "lab_results": staged_labs(spark, root).count(),
+        }
+        for name, df in raw.items():
+            assert df.count() == staged[name] + rejected.get(name, 0), (folder, name)
