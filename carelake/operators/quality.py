@@ -176,23 +176,50 @@ def rejected_staging_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(rejected_rows(tables[name], name) for name in REQUIRED_FIELDS)
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """64-bit hash of a whole row; values equal under grouping hash equally (-0.0 as 0.0)."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        cols.append(c)
+    return F.xxhash64(*cols)
+
+
+def count_distinct_rows(df: DataFrame) -> DataFrame:
+    """One row: ``total_rows`` and ``distinct_rows`` (all columns, NULL equal to NULL), exactly.
+
+    Rows are first counted per 64-bit row hash, which shuffles one small row
+    per distinct hash instead of whole rows (free text included). A hash
+    seen once is a row seen once. Only rows whose hash repeats (true repeats
+    and rare collisions) are shuffled in full and grouped on every column,
+    so the result is exact while the full-row shuffle stays as small as the
+    repeats.
+    """
+    hashed = df.withColumn("_h", _row_hash(df))
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = per_hash.where(F.col("_n") > 1).select("_h")
+    distinct_among_repeated = (
+        hashed.join(repeated, "_h", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    ).select(F.count(F.lit(1))).scalar()
+    return per_hash.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.count_if(F.col("_n") == 1).alias("_singles"),
+    ).select("total_rows", (F.col("_singles") + distinct_among_repeated).cast("bigint").alias("distinct_rows"))
+
+
 def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, rows distinct over all columns (NULL equals NULL) and repeats."""
-    frames = []
-    for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        frames.append(
-            groups.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "total_rows",
-                "distinct_rows",
-                (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
-            )
+    return _union_all(
+        count_distinct_rows(df).select(
+            F.lit(name).alias("table_name"),
+            "total_rows",
+            "distinct_rows",
+            (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
         )
-    return _union_all(frames)
+        for name, df in tables.items()
+    )
 
 
 def _comparable_text(field: T.StructField) -> Column:

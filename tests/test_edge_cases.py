@@ -134,3 +134,14 @@ def test_number_rows_is_a_total_order(spark):
     got = [(r["position"], r["g"], r["id"]) for r in numbered]
     expected = sorted(((g, i) for g, i in ((i % 37, i) for i in range(1000))), key=lambda t: (-t[0], t[1]))
     assert sorted(got) == [(n + 1, g, i) for n, (g, i) in enumerate(expected)]
+
+
+def test_distinct_rows_with_hash_collisions_and_signed_zero(spark):
+    # Made-up rows: NULLs in different positions hash alike; -0.0 equals 0.0.
+    df = spark.createDataFrame(
+        [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", None, 0.0), ("b", "b", None), ("b", "b", None)],
+        "x string, y string, z double",
+    )
+    row = quality.count_distinct_rows(df).first()
+    assert (row["total_rows"], row["distinct_rows"]) == (6, 3)
+    assert quality.count_distinct_rows(df.limit(0)).first()["total_rows"] == 0
