@@ -548,3 +548,23 @@ def payer_mix_by_department(patients: DataFrame, visits: DataFrame) -> DataFrame
         "revenue",
         R.percentage(F.col("revenue"), department_revenue).alias("revenue_share"),
     )
+
+
+def survey_coverage(visits: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Per department and visit month: completed visits, those with at least one survey, and the share.
+
+    Surveyed visit ids are reduced to distinct ids before they meet the
+    visits, so a visit with many surveys counts once and never multiplies
+    visit rows.
+    """
+    surveyed = surveys.where(F.col("visit_id").isNotNull()).select("visit_id").distinct().withColumn("_surveyed", F.lit(True))
+    completed = visits.where(F.col("visit_status") == "Completed")
+    return (
+        completed.join(surveyed, "visit_id", "left")
+        .groupBy("department", R.date_bucket("visit_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("completed_visits"),
+            F.count_if(F.coalesce(F.col("_surveyed"), F.lit(False))).alias("surveyed_visits"),
+        )
+        .withColumn("coverage_percentage", R.percentage("surveyed_visits", "completed_visits"))
+    )

@@ -222,3 +222,8 @@ def survey_channel_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def payer_mix_by_department_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
     """Revenue share of each insurance provider within each department."""
     return reports.payer_mix_by_department(staged_patients(spark, root, clock), staged_visits(spark, root, clock))
+
+
+def survey_coverage_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """Share of completed visits that received a survey, per department and month."""
+    return reports.survey_coverage(staged_visits(spark, root, clock), read_raw(spark, root, "visit_surveys"))
