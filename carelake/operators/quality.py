@@ -43,12 +43,20 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent ``field`` value.
 
-    The parent side is reduced to its distinct keys first; Spark then picks
-    the join strategy at run time from the measured sizes, and skewed child
-    keys are split by adaptive execution.
+    Orphan keys are found first on distinct keys (a hot child key is one
+    row after map-side aggregation), then the child rows are semi-joined to
+    that usually small key set. Adaptive execution broadcasts the key set
+    once it has measured it as small, so valid hot keys never shuffle row by
+    row; a large key set falls back to a sort-merge join with skew splitting.
     """
     keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_parent_key")).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
+    rows = child.where(F.col(column).isNotNull())
+    orphan_keys = (
+        rows.select(F.col(column).alias("_child_key"))
+        .distinct()
+        .join(keys, F.col("_child_key") == F.col("_parent_key"), "left_anti")
+    )
+    return rows.join(orphan_keys, F.col(column) == F.col("_child_key"), "left_semi")
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
