@@ -57,7 +57,7 @@ def custom_model_job(spark: SparkSession, root: str, clock: Clock = Clock()) ->
 
 
 def department_metrics_in_range(
-    spark: SparkSession, stored_visits: str, labs: DataFrame, start, end, run_ts, visit_columns: list[str] | None = None
+    spark: SparkSession, stored_visits: str, labs: DataFrame, start, end, run_ts, visit_schema=None
 ) -> DataFrame:
     """The department mart over visits dated ``start``..``end`` from a date-partitioned store.
 
@@ -65,9 +65,9 @@ def department_metrics_in_range(
     before any file is read; labs reach departments only through the
     remaining visits.
     """
-    visits = read_current(spark, stored_visits)
-    if visit_columns:
-        visits = visits.select(*visit_columns)
+    visits = read_current(spark, stored_visits, schema=visit_schema)
+    if visit_schema is not None:
+        visits = visits.select(*visit_schema.fieldNames())
     return marts.department_metrics(reports.filter_date_range(visits, "visit_date", start, end), labs, run_ts)
 
 
@@ -79,5 +79,5 @@ def department_metrics_in_range_job(
     path = shared_folder(spark, "stg_visits")
     store_staged(visits, "stg_visits", path)
     return department_metrics_in_range(
-        spark, path, staged_labs(spark, root, clock), start, end, clock.run_ts, visit_columns=visits.columns
+        spark, path, staged_labs(spark, root, clock), start, end, clock.run_ts, visit_schema=visits.schema
     )

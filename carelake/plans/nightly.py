@@ -70,7 +70,7 @@ def build_all(
     for name, df in staged_frames.items():
         columns = df.columns
         _step(f"store {name}", lambda df=df, name=name: store_staged(df, name, f"{ns}/{name}"))
-        stored[name] = read_current(spark, f"{ns}/{name}").select(*columns)
+        stored[name] = read_current(spark, f"{ns}/{name}", schema=df.schema).select(*columns)
     p, v, lab = stored["stg_patients"], stored["stg_visits"], stored["stg_lab_results"]
     mart_frames = {
         "patient_summary": marts.patient_summary(p, v, lab),
@@ -79,7 +79,7 @@ def build_all(
     for name, df in mart_frames.items():
         columns = df.columns
         _step(f"store {name}", lambda df=df, name=name: write_table(df, f"{ns}/{name}"))
-        stored[name] = read_current(spark, f"{ns}/{name}").select(*columns)
+        stored[name] = read_current(spark, f"{ns}/{name}", schema=df.schema).select(*columns)
         publish_view(stored[name], name)
     suite = dict(raw)
     suite.update(stored)
