@@ -256,6 +256,12 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             .groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("_n"))
         )
+        # One zero-count row per column (from the schema, not the data) so an
+        # empty table still reports every column with zero counts.
+        every_column = df.sparkSession.createDataFrame(
+            [(c, None, 0) for c in texts.columns], "column_name string, value string, _n bigint"
+        )
+        per_value = per_value.unionByName(every_column)
         frames.append(
             per_value.groupBy("column_name").agg(
                 F.sum("_n").cast("bigint").alias("row_count"),

@@ -145,3 +145,9 @@ def test_distinct_rows_with_hash_collisions_and_signed_zero(spark):
     row = quality.count_distinct_rows(df).first()
     assert (row["total_rows"], row["distinct_rows"]) == (6, 3)
     assert quality.count_distinct_rows(df.limit(0)).first()["total_rows"] == 0
+
+
+def test_column_profile_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a string, b double")
+    rows = {r["column_name"]: tuple(r)[2:] for r in quality.column_null_profile({"t": empty}).collect()}
+    assert rows == {"a": (0, 0, 0), "b": (0, 0, 0)}
