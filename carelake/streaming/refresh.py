@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,25 +125,32 @@ def merge_latest(
 
     A stored row survives when its (updated_date, change_seq) is greater than
     every incoming change of its key; rows never changed (``updated_date``
-    NULL) always lose. The merge is idempotent and order-free, so replaying
-    a batch or receiving batches out of order gives the same table.
+    NULL) always lose. Keys without an incoming change keep all their rows
+    (repeats included), and NULL keys are never touched. The merge is
+    idempotent and order-free, so replaying a batch or receiving batches out
+    of order gives the same table.
+
+    Stored and incoming rows are unioned and shuffled once by key: a window
+    per key (at most the key's stored repeats plus one incoming row) decides
+    which rows stay, so the table is not joined twice against the changes.
     """
     columns = current.columns
-    incoming = latest_per_key(changes.select(*columns), key, list(order))
-    touched = current.join(incoming.select(key), key, "left_semi")
-    untouched = current.join(incoming.select(key), key, "left_anti")
+    incoming = latest_per_key(changes.select(*columns), key, list(order)).withColumn("_incoming", F.lit(1))
+    stored = current.where(F.col(key).isNotNull()).withColumn("_incoming", F.lit(0))
     rank = F.struct(
         F.coalesce(F.col(order[0]), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
         F.coalesce(F.col(order[1]), F.lit(-(2**63)).cast("bigint")),
+        F.col("_incoming"),
     )
-    keep = [c for c in columns if c != key]
-    winners = (
-        touched.unionByName(incoming)
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*keep), rank).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in keep])
+    per_key = Window.partitionBy(key)
+    ranked = stored.unionByName(incoming).select(
+        *columns,
+        rank.alias("_rank"),
+        F.max("_incoming").over(per_key).alias("_changed"),
+        F.max(rank).over(per_key).alias("_best"),
     )
-    return untouched.unionByName(winners.select(*columns))
+    merged = ranked.where((F.col("_changed") == 0) | (F.col("_rank") == F.col("_best"))).select(*columns)
+    return merged.unionByName(current.where(F.col(key).isNull()))
 
 
 def apply_change_stream(

@@ -94,3 +94,16 @@ def test_merge_latest_keeps_newer_stored_rows(spark):
                                   ("B", "b2", dt.datetime(2024, 1, 1), 2)], cols)
     got = {r["patient_id"]: r["v"] for r in refresh.merge_latest(stored, late).collect()}
     assert got == {"A": "new", "B": "b2"}
+
+
+def test_merge_latest_keeps_repeats_and_null_keys(spark):
+    # Made-up table: a NULL id, an untouched repeated id and a repeated id that changes.
+    cols = "patient_id string, v string, updated_date timestamp_ntz, change_seq bigint"
+    stored = spark.createDataFrame(
+        [(None, "n", None, None), (None, "n", None, None), ("C", "c", None, None), ("C", "c", None, None),
+         ("D", "d", None, None), ("D", "d2", None, None)],
+        cols,
+    )
+    changes = spark.createDataFrame([("D", "new", dt.datetime(2024, 1, 1), 1)], cols)
+    got = sorted((r["patient_id"] or "", r["v"]) for r in refresh.merge_latest(stored, changes).collect())
+    assert got == [("", "n"), ("", "n"), ("C", "c"), ("C", "c"), ("D", "new")]
