@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from carelake.llm.words import slices
 from carelake.sources.raw import table_path
 from carelake.sources.storage import _hadoop_path, shared_folder
 
@@ -65,6 +67,27 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
 
+def add_text_columns(df: DataFrame, text_column: str, added: str, prepare: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]], keep_text: bool = True) -> DataFrame:
+    """Add columns that are computed from the text of each row.
+
+    ``added`` declares the new columns; an input column with the name of one of
+    them is replaced. ``prepare`` runs once in each task and returns the function
+    that turns a batch of rows into the new columns. Without ``keep_text`` the text
+    itself is left out of the result, which saves sending it back to Spark.
+    """
+    new = T.StructType.fromDDL(added)
+    df = df.drop(*(name for name in new.names if name != text_column))
+    kept = [name for name in df.columns if keep_text or name != text_column]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = prepare()
+        for batch in batches:
+            for part in slices(batch, text_column):
+                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *work(part)], [*kept, *new.names])
+
+    return df.mapInArrow(run, T.StructType([*(df.schema[name] for name in kept), *new.fields]))
+
+
 def hashed_counts(df: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], bits: int) -> np.ndarray:
     """Count the hashes of a column in a table of ``2**bits`` counters.
 
@@ -76,8 +99,6 @@ def hashed_counts(df: DataFrame, column: str, hashes: Callable[[pa.Array], np.nd
     piece = min(bits, 12)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from carelake.llm.words import slices
-
         table = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for part in slices(batch, column) if not pa.types.is_integer(batch.schema.field(column).type) else [batch]:
