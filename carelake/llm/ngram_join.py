@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.components import components
-from carelake.llm.tables import corpus_table, hashed_counts, runs, stored
+from carelake.llm.tables import corpus_table, hashed_counts, runs, small_side, stored
 from carelake.llm.words import SPACED, Words, mix, slices, windows
 
 #: Counters of the table that orders n-grams by how common they are, as a power of two.
@@ -292,6 +292,16 @@ def _as_hashes(column: pa.Array) -> np.ndarray:
     return np.asarray(column).view(np.uint64)
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Documents without words or without id are kept. All columns stay as they are.
+    """
+    groups = similar_documents(docs)
+    extra = small_side(stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near_duplicates"))
+    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: five-word n-grams, similarity 0.75."""
     return similar_documents(corpus_table(spark, root, "documents"))
