@@ -25,7 +25,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.components import components
@@ -34,8 +34,8 @@ from carelake.llm.words import SPACED, Words, mix, slices, windows
 
 #: Counters of the table that orders n-grams by how common they are, as a power of two.
 COUNTER_BITS = 20
-#: Bits of the table that marks the documents whose arrays are needed.
-MARK_BITS = 23
+#: Largest table that marks the documents whose arrays are needed, as a power of two.
+MARK_BITS = 26
 #: Members and n-grams in a block of a tile.
 BLOCK_MEMBERS = 2048
 BLOCK_NGRAMS = 2_000_000
@@ -212,10 +212,13 @@ def _candidates(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
                     yield pa.record_batch({"ngram": pa.array(np.concatenate(keys).view(np.int64)), "member": pa.array(np.concatenate(members))})
 
     met = docs.where("id is not null").mapInArrow(first_ngrams, "ngram bigint, member bigint").repartition("ngram")
+    one_ngram = Window.partitionBy("ngram")
+    met = met.select("*", F.min("member").over(one_ngram).alias("least"), F.max("member").over(one_ngram).alias("most"))
+    met = stored(met.where("least <> most").select("ngram", "member").distinct(), "met")
     # N-grams shared by the same members say the same; one of them is enough.
-    shared = met.dropDuplicates(["ngram", "member"]).groupBy("ngram").agg(F.count("*").alias("many"), F.sum(F.xxhash64("member") % (1 << 40)).alias("who"), F.min("member").alias("least"), F.max("member").alias("most"))
-    shared = shared.where("many > 1").groupBy("many", "who", "least", "most").agg(F.min("ngram").alias("ngram")).select("ngram", "many")
-    met = stored(met.join(shared, "ngram").distinct(), "met")
+    shared = met.groupBy("ngram").agg(F.count("*").alias("many"), F.sum(F.xxhash64("member") % (1 << 40)).alias("who"), F.min("member").alias("least"), F.max("member").alias("most"))
+    shared = shared.groupBy("many", "who", "least", "most").agg(F.min("ngram").alias("ngram")).select("ngram", "many")
+    met = met.join(shared, "ngram")
 
     bitmaps = sets.where("member is not null").select("member", "n", "bitmap").dropDuplicates(["member"])
     band = F.floor(F.log("n") / log(100 / percent))
@@ -246,13 +249,15 @@ def _exact_links(docs: DataFrame, grouped: DataFrame, size: int, percent: int) -
     ``grouped`` has for every member of a group one document with its text.
     """
     grouped = stored(grouped, "grouped")
-    marked = docs.sparkSession.sparkContext.broadcast(
-        np.packbits(hashed_counts(grouped.select(F.xxhash64("id").alias("hash")), "hash", _as_hashes, MARK_BITS) > 0))
+    # Sixteen places per document keep the share of unneeded arrays small.
+    bits = min(MARK_BITS, max(16, grouped.count().bit_length() + 4))
+    marks = hashed_counts(grouped.select(F.xxhash64("id").alias("hash")), "hash", _as_hashes, bits, bool)
+    marked = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = marked.value
         for batch in batches:
-            at = (_as_hashes(batch.column("hash")) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+            at = (_as_hashes(batch.column("hash")) >> np.uint64(64 - bits)).astype(np.int64)
             wanted = (marks[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
             for part in slices(batch.filter(pa.array(wanted.astype(bool))), "text"):
                 sets = _sets(part.column("text"), size)

@@ -88,22 +88,25 @@ def add_text_columns(df: DataFrame, text_column: str, added: str, prepare: Calla
     return df.mapInArrow(run, T.StructType([*(df.schema[name] for name in kept), *new.fields]))
 
 
-def hashed_counts(df: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], bits: int) -> np.ndarray:
+def hashed_counts(df: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], bits: int, kind: type = np.int64) -> np.ndarray:
     """Count the hashes of a column in a table of ``2**bits`` counters.
 
     ``hashes`` turns an Arrow array into 64-bit hashes; their top bits choose
     the counter. Every row is counted. Each task adds up its own table, the
     tables are summed in pieces over all executors, and the result has the
-    same size whatever the input, so it may be sent to every task.
+    same size whatever the input, so it may be sent to every task. Counters of the
+    kind ``bool`` only tell whether a hash occurs.
     """
     piece = min(bits, 12)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << bits, np.int64)
+        table = np.zeros(1 << bits, kind)
         for batch in batches:
             for part in slices(batch, column) if not pa.types.is_integer(batch.schema.field(column).type) else [batch]:
                 at = (hashes(part.column(column)) >> np.uint64(64 - bits)).astype(np.int64)
-                if len(at) > len(table) // 8:
+                if kind is bool:
+                    table[at] = True
+                elif len(at) > len(table) // 8:
                     table += np.bincount(at, minlength=len(table))
                 else:
                     np.add.at(table, at, 1)
@@ -115,12 +118,12 @@ def hashed_counts(df: DataFrame, column: str, hashes: Callable[[pa.Array], np.nd
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for key, counts in zip(batch.column("piece").to_pylist(), batch.column("counts"), strict=True):
-                values = np.frombuffer(counts.as_buffer(), np.int64)
+                values = np.frombuffer(counts.as_buffer(), kind)
                 total[key] = total[key] + values if key in total else values
         yield pa.record_batch({"piece": pa.array(list(total), pa.int32()), "counts": pa.array([v.tobytes() for v in total.values()], pa.binary())})
 
     schema = "piece int, counts binary"
-    out = np.zeros((1 << (bits - piece), 1 << piece), np.int64)
+    out = np.zeros((1 << (bits - piece), 1 << piece), kind)
     for row in df.select(column).mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema).toLocalIterator():
-        out[row.piece] = np.frombuffer(row.counts, np.int64)
+        out[row.piece] = np.frombuffer(row.counts, kind)
     return out.ravel()
