@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import add_text_columns, corpus_table
+from carelake.llm.tables import add_text_columns, corpus_table, stored
 from carelake.llm.words import utf8
 
 #: Short chunks keep a long text from becoming its own dictionary.
@@ -95,29 +95,41 @@ def _fitted(figures: np.ndarray, good: np.ndarray, steps: int = 50, ridge: float
     return centre, scale, weights
 
 
-def fit(labelled: DataFrame, key: Column, text_column: str = "text", label_column: str = "quality", dictionary_rows: int = 1000, excerpt: int = 1500, fitted_rows: int = 8000) -> Classifier:
-    """Learn from texts labelled 1 (good) or 0 (bad); other labels and null or empty texts are ignored.
+def fit(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality",
+    dictionary_rows: int = 1000, excerpt: int = 1500, fitted_rows: int = 8000,
+) -> Classifier:
+    """Learn from documents labelled 1 (good) or 0 (bad) in ``labels``.
 
     At most ``dictionary_rows`` excerpts of ``excerpt`` characters per label make the
-    dictionaries, and at most ``fitted_rows`` whole texts fit the weights. ``key``
-    names a row; its hash chooses the rows, the same in every run.
+    dictionaries, and at most ``fitted_rows`` whole texts fit the weights. A hash of
+    the id chooses them from the labels, the same in every run; only then are their
+    texts read. Other labels, null ids and null or empty texts are ignored.
     """
-    chance = F.xxhash64(key)
-    rows = labelled.where(F.length(text_column) > 0).select(F.col(text_column).alias("text"), F.col(label_column).alias("label"), chance.alias("_chance"))
+    chance = F.xxhash64(id_column)
+    labels = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("_id"), F.col(label_column).alias("label"), chance.alias("_chance"))
     for_weights = F.pmod("_chance", F.lit(3)) == 0
+    first = lambda rows, most: rows.orderBy("_chance", "label").limit(most)
+    chosen = first(labels.where(for_weights), fitted_rows).withColumn("use", F.lit("weights"))
+    for label in (0, 1):
+        chosen = chosen.union(first(labels.where(~for_weights & (F.col("label") == label)), dictionary_rows).withColumn("use", F.lit("dictionary")))
+    # The number of chosen rows is bounded, so they may go to every task.
+    chosen = F.broadcast(stored(chosen, "chosen_labels"))
+    texts = docs.where(F.length(text_column) > 0).select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
+    texts = stored(texts.join(chosen, "_id"), "labelled_texts")
+
     begin = (F.pmod(F.shiftright("_chance", 20), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1) + 1).cast("int")
-    known = []
-    for label in (1, 0):
-        chosen = rows.where(~for_weights & (F.col("label") == label)).select("_chance", F.substr("text", begin, F.lit(excerpt)).alias("text"))
-        known.append("\n".join(row.text for row in chosen.orderBy("_chance", "text").limit(dictionary_rows).collect()).encode())
-    chosen = rows.where(for_weights & F.col("label").isin(0, 1)).orderBy("_chance", "text").limit(fitted_rows)
+    excerpts = texts.where("use = 'dictionary'").select("label", "_chance", F.substr("text", begin, F.lit(excerpt)).alias("text"))
+    excerpts = sorted(excerpts.collect())
+    known = ["\n".join(row.text for row in excerpts if row.label == label).encode() for label in (1, 0)]
     figures = _figures("text", *known)
 
     def prepare() -> Callable[[pa.RecordBatch], list[pa.Array]]:
         work = figures()
         return lambda part: [pa.array(list(work(part)), pa.list_(pa.float64()))]
 
-    measured = add_text_columns(chosen.select("text", "label").repartition(8), "text", "figures array<double>", prepare, keep_text=False).collect()
+    measured = texts.where("use = 'weights'").select("text", "label")
+    measured = sorted(add_text_columns(measured, "text", "figures array<double>", prepare, keep_text=False).collect())
     return Classifier(*known, *_fitted(np.array([row.figures for row in measured]), np.array([row.label for row in measured], float)))
 
 
@@ -142,6 +154,6 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = corpus_table(spark, root, "documents").select("doc_id", "text")
     labels = corpus_table(spark, root, "labels").select("doc_id", "quality")
     held_out = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 5 == 0
-    classifier = fit(docs.where(~held_out).join(labels, "doc_id"), F.col("doc_id"))
+    classifier = fit(docs, labels.where(~held_out))
     scored = score_quality(docs.withColumn("held_out", held_out), classifier, keep_text=False)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
