@@ -91,4 +91,5 @@ def document_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much each document is like those labelled good, against the whole corpus."""
     docs = corpus_table(spark, root, "documents").select("doc_id", "text")
     good = corpus_table(spark, root, "labels").where("quality = 1").select("doc_id")
-    return score_likeness(docs, docs.join(good, "doc_id", "left_semi"), keep_text=False)
+    # Labels grow with the corpus, so they are joined by shuffle at every size.
+    return score_likeness(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"), keep_text=False)
