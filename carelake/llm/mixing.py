@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
 
 def prose_weight(text: Column) -> Column:
     """A plain measure of quality: the share of letters and spaces in a text, at least a tenth."""
-    return F.greatest(F.lit(0.1), F.coalesce(1 - F.regexp_count(text, F.lit(r"[^\p{L} ]")) / F.length(text), F.lit(0.0)))
+    return F.greatest(F.lit(0.1), F.coalesce(1 - F.try_divide(F.regexp_count(text, F.lit(r"[^\p{L} ]")), F.length(text)), F.lit(0.0)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: float) -> DataFrame:
