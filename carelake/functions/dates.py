@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions._cols import col
 
 # A time of day written exactly as HH:mm:ss with hours 00-23.
-TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _date_lit(d) -> Column:

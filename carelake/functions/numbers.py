@@ -7,16 +7,16 @@ from carelake.functions._cols import col
 
 # A whole decimal number: optional sign, digits and/or a fraction, optional
 # exponent. No spaces, grouping commas, units, NaN or infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def round2(x) -> Column:
     """Round a double to 2 places, halves away from zero.
 
-    Scaling first and rounding to an integer keeps the result equal to rounding
-    the binary value itself, as SQL engines do for doubles.
+    The decimal digits of the number are rounded: 1.025 gives 1.03, although the
+    nearest double lies slightly below it.
     """
-    return F.round(col(x).cast("double") * 100.0) / 100.0
+    return F.round(col(x).cast("double"), 2)
 
 
 def safe_ratio(numerator, denominator, scale: float = 1.0) -> Column:
@@ -46,10 +46,9 @@ def numeric_result_value(test_type, result_value) -> Column:
     """The result as a number when the test is 'Numeric' and the text is a plain decimal.
 
     Text that is not a whole decimal number ('140/90', '<0.5', '1,200', '98.6F',
-    'nan', ' 7.2') gives NULL, as does every non-'Numeric' test type.
+    'nan', ' 7.2') gives NULL, as do numbers too large for a double and every
+    non-'Numeric' test type.
     """
     v = col(result_value)
-    return F.when(
-        (col(test_type) == "Numeric") & v.rlike(DECIMAL_PATTERN),
-        v.cast("double"),
-    )
+    number = F.when((col(test_type) == "Numeric") & v.rlike(DECIMAL_PATTERN), v.cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

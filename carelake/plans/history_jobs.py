@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelake.operators import history
 from carelake.sources.raw import read_raw
 from carelake.sources.sinks import latest_version, read_current, write_table
-from carelake.sources.storage import shared_folder
+from carelake.sources.storage import lasting_folder
 
 # Arrival cutoff standing in for what an earlier incremental run had loaded.
 EARLIER_LOAD_CUTOFF = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
@@ -29,7 +29,7 @@ def upsert_patients_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the whole change feed to the patient table; store and return the new version."""
     target = history.with_updated_date(read_raw(spark, root, "patients"))
     result = history.upsert(target, read_raw(spark, root, "patient_updates"))
-    path = shared_folder(spark, "patients_current")
+    path = lasting_folder(spark, "patients_current", root)
     write_table(result, path)
     return read_current(spark, path)
 
@@ -45,7 +45,7 @@ def snapshot_patients_job(spark: SparkSession, root: str, history_path: str | No
     previous = None
     if history_path is not None and latest_version(spark, history_path) is not None:
         previous = read_current(spark, history_path).drop("is_current")
-    path = history_path or shared_folder(spark, "patient_history")
+    path = history_path or lasting_folder(spark, "patient_history", root)
     result = history.snapshot(read_raw(spark, root, "patient_updates"), previous)
     write_table(result, path)
     return read_current(spark, path)

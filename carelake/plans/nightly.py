@@ -19,7 +19,7 @@ from carelake.plans.inputs import Clock
 from carelake.plans.staging_jobs import store_staged
 from carelake.sources.raw import read_raw
 from carelake.sources.sinks import publish_view, read_current, write_table
-from carelake.sources.storage import shared_folder
+from carelake.sources.storage import lasting_folder
 
 log = logging.getLogger(__name__)
 
@@ -98,4 +98,4 @@ def build_all(
 
 def nightly_build_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
     """The nightly build into a fresh namespace below the shared folder."""
-    return build_all(spark, root, shared_folder(spark, "nightly"), clock)
+    return build_all(spark, root, lasting_folder(spark, "nightly", root), clock)

@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
-Each ``<query>.sql`` file in this folder is the final part of a SELECT over
+The marts and what rests on them are tested with worked-out rows instead. Each
+``<query>.sql`` file in this folder is the final part of a SELECT over
 the raw tables registered as views under their names (patients, visits,
 lab_results, patient_updates, visit_surveys). ``_staged_tables.sql`` holds
-the staged tables and marts as common table expressions; a query file either
+the staged tables as common table expressions; a query file either
 starts with a SELECT or continues that list with ``, name AS (...)``. The
 statements define each query independently of the Spark code and are used to
 test it.

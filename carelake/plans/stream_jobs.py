@@ -15,12 +15,12 @@ from carelake.plans.inputs import Clock
 from carelake.schemas import LAB_RESULTS, PATIENT_UPDATES, PATIENTS, VISITS
 from carelake.sources.raw import read_raw, table_path
 from carelake.sources.sinks import read_current
-from carelake.sources.storage import shared_folder
+from carelake.sources.storage import lasting_folder
 from carelake.streaming import refresh
 
 
 def _stage_stream(spark, root, name, schema, stage) -> DataFrame:
-    base = shared_folder(spark, f"stream_{name}")
+    base = lasting_folder(spark, f"stream_{name}", root)
     refresh.stage_file_stream(spark, table_path(root, name), schema, stage, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
@@ -44,7 +44,7 @@ def stream_stage_lab_results_job(spark: SparkSession, root: str, clock: Clock =
 
 def stream_department_visit_counts_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
     """Running per-department visit counts, republished after each trigger."""
-    base = shared_folder(spark, "stream_department_visit_counts")
+    base = lasting_folder(spark, "stream_department_visit_counts", root)
     refresh.department_visit_counts_stream(
         spark, table_path(root, "visits"), f"{base}/table", f"{base}/checkpoint", clock.run_ts
     )
@@ -53,7 +53,7 @@ def stream_department_visit_counts_job(spark: SparkSession, root: str, clock: Cl
 
 def stream_patient_upserts_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the patient change feed as a stream to the current-patients table."""
-    base = shared_folder(spark, "stream_patient_upserts")
+    base = lasting_folder(spark, "stream_patient_upserts", root)
     initial = history.with_updated_date(read_raw(spark, root, "patients")).withColumn(
         "change_seq", F.lit(None).cast("bigint")
     )

@@ -9,6 +9,7 @@ fresh folder on the local disk.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -22,8 +23,22 @@ def _checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
+def lasting_folder(spark: SparkSession, name: str, root: str) -> str:
+    """The folder below the shared checkpoint folder that keeps ``name`` for the tables of ``root``.
+
+    It is the same in every run, so a rerun replaces a table, continues a history
+    and resumes a stream.
+    """
+    return f"{_job_root(spark)}/{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for ``name`` below the session's shared checkpoint folder.
+    """A new, unique folder for ``name`` below the session's shared checkpoint folder."""
+    return f"{_job_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def _job_root(spark: SparkSession) -> str:
+    """Folder below which jobs store.
 
     Raises on a cluster without ``spark.checkpoint.dir``: a machine-local
     folder would not be visible to the executors or survive the driver.
@@ -38,7 +53,7 @@ def shared_folder(spark: SparkSession, name: str) -> str:
             )
         root = tempfile.mkdtemp(prefix="carelake-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/carelake/{name}/{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/carelake"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
