@@ -300,11 +300,16 @@ def _as_hashes(column: pa.Array) -> np.ndarray:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Documents without words or without id are kept. All columns stay as they are.
+    Rows that repeat both id and text are one row afterwards. Different texts of one
+    id are parts of one document and stay together. Documents without words or
+    without id are kept. All columns stay as they are.
     """
-    groups = similar_documents(docs)
-    extra = small_side(stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near_duplicates"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    groups = stored(similar_documents(docs).where("n_shingles > 0 and doc_id is not null"), "near_duplicates")
+    extra = small_side(stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "extra_ids"))
+    repeated = small_side(stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_rows"))
+    docs = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

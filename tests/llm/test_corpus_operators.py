@@ -76,6 +76,13 @@ def test_repeated_and_missing_ids_of_near_duplicates(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in ngram_join.similar_documents(rows).collect()) == [(0, None), (1, 1), (2, 1), (3, 1), (3, 1)]
 
 
+def test_repeated_rows_stay_once(spark):
+    one, two = "a b c d e f g", "h i j k l m n"
+    rows = spark.createDataFrame([(1, one), (1, one), (1, two), (2, one), (3, ""), (3, ""), (None, one), (None, one)], "doc_id bigint, text string")
+    kept = ngram_join.drop_near_duplicates(rows).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, one), (0, one), (1, one), (1, two), (3, ""), (3, "")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200)]
     found = dict(components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
