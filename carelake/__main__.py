@@ -1,6 +1,6 @@
 """Command line: run the nightly build, or any job, against a folder of raw tables.
 
-    python -m carelake nightly RAW_ROOT NAMESPACE
+    python -m carelake nightly RAW_ROOT NAMESPACE [--as-of DATE] [--run-ts TIME]
     python -m carelake run JOB RAW_ROOT [--out PATH] [--show N]
     python -m carelake list
 """
@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 
@@ -36,12 +37,19 @@ def jobs() -> dict:
     return found
 
 
+def _utc(text: str) -> dt.datetime:
+    time = dt.datetime.fromisoformat(text)
+    return time.replace(tzinfo=dt.timezone.utc) if time.tzinfo is None else time.astimezone(dt.timezone.utc)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="carelake")
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("nightly", help="load, stage, build marts, store and check")
     build.add_argument("raw_root")
     build.add_argument("namespace")
+    build.add_argument("--as-of", type=dt.date.fromisoformat, help="date that ages are measured against (default: the date of --run-ts)")
+    build.add_argument("--run-ts", type=_utc, help="build time for the audit columns, UTC unless it has an offset (default: now)")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("raw_root")
@@ -55,9 +63,11 @@ def main(argv=None) -> None:
         return
     spark = SparkSession.builder.appName("carelake").getOrCreate()
     if args.command == "nightly":
+        from carelake.plans.inputs import Clock
         from carelake.plans.nightly import build_all
 
-        build_all(spark, args.raw_root, args.namespace).show()
+        run_ts = args.run_ts or Clock.now().run_ts
+        build_all(spark, args.raw_root, args.namespace, Clock(args.as_of or run_ts.date(), run_ts)).show()
         return
     result = jobs()[args.job](spark, args.raw_root)
     if args.out:

@@ -277,13 +277,19 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """One declared check: ``test`` is 'unique', 'not_null' or 'relationships'."""
+    """One declared check.
+
+    ``test`` is 'unique', 'not_null', 'relationships' (with the parent's model and
+    column), 'accepted_values' (with ``values``) or 'rule', for which ``column_name``
+    is a SQL predicate that is true on a violation.
+    """
 
     model: str
     column_name: str
     test: str
     parent_model: str | None = None
     parent_column: str | None = None
+    values: tuple[str, ...] = ()
 
 
 def _layer_checks(prefix: str) -> list[Check]:
@@ -316,20 +322,39 @@ CLINICAL_CHECKS = (
 )
 
 
-def _key_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per (column, value) for several key columns of one table, in one scan.
-
-    The key columns are unpivoted into (``_column``, ``_key``) pairs (as text,
-    which keeps equality for the key types used) and counted together, so a
-    table is read once however many of its columns are checked, and partial
-    aggregation collapses hot values before the shuffle.
+def _failures(check: Check) -> Column:
+    """What a key that occurs in ``_rows`` rows adds to the failures; NULL if nothing."""
+    key, rows = F.col("_key"), F.col("_rows")
+    if check.test == "unique":
+        return F.when(key.isNotNull() & (rows > 1), F.lit(1).cast("bigint"))
+    if check.test == "not_null":
+        return F.when(key.isNull(), rows)
+    if check.test == "relationships":
+        return F.when(key.isNotNull(), rows)
+    if check.test == "accepted_values":
+        return F.when(~key.isin(*check.values), F.lit(1).cast("bigint"))
+    if check.test == "rule":
+        return F.when(key == "true", rows)
+    raise ValueError(f"unknown test {check.test!r}")
+
+
+def _checked_keys(df: DataFrame, uses: Mapping[str, Sequence[tuple[int, Column, bool]]]) -> DataFrame:
+    """``(_check, _key, _failures, _parent)`` for the checks of one table, in one scan.
+
+    ``uses`` has for each column or predicate the checks that need its values. These are
+    unpivoted (as text, which keeps equality for the key types used) and counted
+    together, so partial aggregation collapses hot values before the shuffle.
     """
-    keys = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    return (
-        keys.unpivot([], list(columns), "_column", "_key")
-        .groupBy("_column", "_key")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    names = [f"_{i}" for i in range(len(uses))]
+    values = df.select(*[F.expr(column).cast("string").alias(name) for name, column in zip(names, uses, strict=True)])
+    counts = values.unpivot([], names, "_column", "_key").groupBy("_column", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+    needed = F.coalesce(*[
+        F.when(F.col("_column") == name, F.array(*[
+            F.struct(F.lit(check).alias("_check"), failures.alias("_failures"), F.lit(parent).alias("_parent")) for check, failures, parent in checks
+        ]))
+        for name, checks in zip(names, uses.values(), strict=True)
+    ])
+    return counts.select("_key", F.inline(needed)).where(F.col("_failures").isNotNull())
 
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = CLINICAL_CHECKS) -> DataFrame:
@@ -337,57 +362,29 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = CL
 
     failures: for unique, distinct non-NULL values seen more than once; for
     not_null, NULL rows; for relationships, child rows with a non-NULL key
-    matching no parent.
+    matching no parent; for accepted_values, distinct non-NULL values outside the
+    list; for rule, rows that break it.
 
-    Every check reads per-value row counts of its key column, computed once
-    per table for all the table's checked columns and shared by all checks:
-    a relationship check anti-joins distinct child keys with distinct parent
-    keys, then sums the child row counts, instead of joining every child row.
+    Each table is read once, whatever the number of its checks. Its values are
+    counted first, so that a parent and a child meet as one row per distinct key.
     """
-    wanted: dict[str, list[str]] = {}
-    for c in checks:
-        pairs = [(c.model, c.column_name)]
-        if c.test == "relationships":
-            pairs.append((c.parent_model, c.parent_column))
-        for model, column in pairs:
-            if column not in wanted.setdefault(model, []):
-                wanted[model].append(column)
-    counts = {model: _key_counts(tables[model], columns) for model, columns in wanted.items()}
-
-    def per_key(model: str, column: str) -> DataFrame:
-        return counts[model].where(F.col("_column") == column)
-
-    frames = []
-    for check in checks:
-        keys = per_key(check.model, check.column_name)
-        if check.test == "unique":
-            failures = keys.where(F.col("_key").isNotNull() & (F.col("_rows") > 1)).agg(F.count(F.lit(1)).alias("failures"))
-        elif check.test == "not_null":
-            failures = keys.where(F.col("_key").isNull()).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
-        elif check.test == "relationships":
-            parent = per_key(check.parent_model, check.parent_column).where(F.col("_key").isNotNull()).select(
-                F.col("_key").alias("_parent_key")
-            )
-            failures = (
-                keys.where(F.col("_key").isNotNull())
-                .join(parent, F.col("_key") == F.col("_parent_key"), "left_anti")
-                .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
-            )
-        else:
-            raise ValueError(f"unknown test {check.test!r}")
-        frames.append(
-            failures.select(
-                F.lit(check.model).alias("model"),
-                F.lit(check.column_name).alias("column_name"),
-                F.lit(check.test).alias("test"),
-                "failures",
-            )
-        )
-    report = _union_all(frames)
-    return report.select(
-        "model",
-        "column_name",
-        "test",
-        F.col("failures").cast("bigint").alias("failures"),
+    uses: dict[str, dict[str, list[tuple[int, Column, bool]]]] = {}
+    for i, check in enumerate(checks):
+        uses.setdefault(check.model, {}).setdefault(check.column_name, []).append((i, _failures(check), False))
+        if check.test == "relationships":
+            found = F.when(F.col("_key").isNotNull(), F.lit(0).cast("bigint"))
+            uses.setdefault(check.parent_model, {}).setdefault(check.parent_column, []).append((i, found, True))
+    keys = _union_all(_checked_keys(tables[model], columns) for model, columns in uses.items())
+    per_key = keys.groupBy("_check", "_key").agg(F.sum("_failures").alias("_failures"), F.bool_or("_parent").alias("_parent"))
+    failures = per_key.where(~F.col("_parent")).select("_check", "_failures")
+    # A check without failures has no row yet.
+    every_check = tables[checks[0].model].sparkSession.range(len(checks)).select(F.col("id").cast("int").alias("_check"), F.lit(0).cast("bigint").alias("_failures"))
+    totals = failures.unionByName(every_check).groupBy("_check").agg(F.sum("_failures").alias("failures"))
+    declared = F.array(*[F.struct(F.lit(c.model).alias("model"), F.lit(c.column_name).alias("column_name"), F.lit(c.test).alias("test")) for c in checks])
+    return totals.withColumn("_declared", declared[F.col("_check")]).select(
+        "_declared.model",
+        "_declared.column_name",
+        "_declared.test",
+        "failures",
         F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
     )

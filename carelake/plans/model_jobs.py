@@ -10,8 +10,8 @@ from carelake.operators import marts, reports
 from carelake.plans.inputs import Clock, staged_labs, staged_patients, staged_visits
 from carelake.plans.staging_jobs import store_staged
 from carelake.sources.raw import read_raw
-from carelake.sources.sinks import read_current, write_table
-from carelake.sources.storage import shared_folder
+from carelake.sources.sinks import latest_version, read_current, write_table
+from carelake.sources.storage import lasting_folder, shared_folder
 
 
 def custom_model(spark: SparkSession, query: str, tables: Mapping[str, DataFrame], dest: str) -> DataFrame:
@@ -35,7 +35,7 @@ SELECT p.age_group,
        sum(v.visit_cost)       AS revenue,
        sum(coalesce(l.lab_tests, 0)) AS lab_tests
 FROM {stg_visits} v
-JOIN (SELECT DISTINCT patient_id, age_group FROM {stg_patients}) p ON p.patient_id = v.patient_id
+JOIN (SELECT patient_id, min(age_group) AS age_group FROM {stg_patients} GROUP BY patient_id) p ON p.patient_id = v.patient_id
 LEFT JOIN (SELECT visit_id, count(*) AS lab_tests FROM {stg_lab_results} GROUP BY visit_id) l
        ON l.visit_id = v.visit_id
 WHERE v.visit_status = 'Completed'
@@ -74,10 +74,14 @@ def department_metrics_in_range(
 def department_metrics_in_range_job(
     spark: SparkSession, root: str, clock: Clock = Clock(), start="2024-01-01", end="2024-06-30"
 ) -> DataFrame:
-    """Department mart for visits in the first half of 2024, from the partitioned staged visits."""
+    """Department mart for visits in the first half of 2024, from the partitioned staged visits.
+
+    Reads the staged visits that the staging job has stored; only without any are they stored here.
+    """
     visits = staged_visits(spark, root, clock)
-    path = shared_folder(spark, "stg_visits")
-    store_staged(visits, "stg_visits", path)
+    path = lasting_folder(spark, "stg_visits", root)
+    if latest_version(spark, path) is None:
+        store_staged(visits, "stg_visits", path)
     return department_metrics_in_range(
         spark, path, staged_labs(spark, root, clock), start, end, clock.run_ts, visit_schema=visits.schema
     )

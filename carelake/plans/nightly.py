@@ -1,8 +1,8 @@
 """The nightly batch: load, stage, build marts, store, check.
 
 Steps run in a fixed order and the first one that raises stops the build.
-Marts and the quality suite read the stored staged tables, never the raw
-ones, so each raw extract is scanned once per build.
+Marts read the stored staged tables, never the raw ones. The quality suite reads
+every raw and stored table once.
 """
 
 from __future__ import annotations
@@ -43,11 +43,13 @@ def build_all(
     spark: SparkSession,
     raw_root: str,
     namespace: str,
-    clock: Clock = Clock(),
+    clock: Clock | None = None,
     fail_on_check_failure: bool = False,
 ) -> DataFrame:
     """Run the whole nightly build into ``namespace``; return the stored tables' row counts.
 
+    Ages and audit columns follow ``clock``, by default the current time.
+
     Each table is stored as a new version of ``{namespace}/{table}``, so a
     rerun replaces every table for readers and never appends. Raw rows that
     staging drops are quarantined in ``{namespace}/rejected_rows``. The quality
@@ -55,6 +57,7 @@ def build_all(
     ``fail_on_check_failure`` a failing check stops the build after the
     report is recorded. Marts are also published as temporary views.
     """
+    clock = clock or Clock.now()
     ns = namespace.rstrip("/")
     raw = _step("load", lambda: {n: read_raw(spark, raw_root, n) for n in ("patients", "visits", "lab_results")})
     staged_frames = {
@@ -97,5 +100,5 @@ def build_all(
 
 
 def nightly_build_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
-    """The nightly build into a fresh namespace below the shared folder."""
+    """The nightly build into its lasting namespace below the shared folder."""
     return build_all(spark, root, lasting_folder(spark, "nightly", root), clock)

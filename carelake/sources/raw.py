@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schemas import RAW_SCHEMAS
+from carelake.sources.sinks import read_current
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,9 +25,9 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
-    """Scan a stored table: a catalog table, or a Parquet folder when ``namespace`` is a path."""
+    """Scan a stored table: a catalog table, or the newest version below ``namespace`` when that is a path."""
     if namespace is None:
         return spark.table(name)
     if "/" in namespace or ":" in namespace:
-        return spark.read.parquet(f"{namespace.rstrip('/')}/{name}")
+        return read_current(spark, f"{namespace.rstrip('/')}/{name}")
     return spark.table(f"{namespace}.{name}")

@@ -5,13 +5,14 @@ import inspect
 
 import pytest
 
+from carelake.operators.quality import CLINICAL_CHECKS, quality_report
 from carelake.plans import model_jobs
 from carelake.plans.inputs import staged_labs, staged_patients, staged_visits
-from carelake.plans.mart_jobs import patient_summary_job
+from carelake.plans.mart_jobs import department_metrics, patient_summary
+from carelake.sources.raw import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
-# Lazy jobs (they store nothing), by module.
 LAZY_MODULES = ["carelake.plans.mart_jobs", "carelake.plans.report_jobs", "carelake.plans.quality_jobs"]
 
 
@@ -33,6 +34,17 @@ def test_no_python_evaluation(spark, sf01, name, job):
     assert not any(node in text for node in PYTHON_NODES), name
 
 
+@pytest.mark.parametrize("mart", [patient_summary, department_metrics])
+def test_marts_have_no_python_evaluation(spark, sf01, mart):
+    assert not any(node in plan_text(mart(spark, sf01)) for node in PYTHON_NODES)
+
+
+def test_quality_report_reads_each_table_once(spark, sf01):
+    tables = {name: read_raw(spark, sf01, name) for name in ("patients", "visits", "lab_results")}
+    report = quality_report(tables, [check for check in CLINICAL_CHECKS if check.model in tables])
+    assert plan_text(report).count("FileScan") == 3
+
+
 @pytest.mark.parametrize("stage", [staged_patients, staged_visits, staged_labs])
 def test_staging_is_one_stage_with_pushed_key_filters(spark, sf01, stage):
     text = plan_text(stage(spark, sf01))
@@ -41,7 +53,7 @@ def test_staging_is_one_stage_with_pushed_key_filters(spark, sf01, stage):
 
 
 def test_patient_mart_reads_only_needed_columns(spark, sf01):
-    text = plan_text(patient_summary_job(spark, sf01))
+    text = plan_text(patient_summary(spark, sf01))
     assert "treatment_plan" not in text and "chief_complaint" not in text
     assert "result_unit" not in text
 

@@ -1,12 +1,18 @@
 """Reruns of storing jobs, quoted CSV fields, and rules at their edges."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import types as T
 
 from carelake.functions import numbers
 from carelake.functions.dates import TIME_OF_DAY_PATTERN
-from carelake.plans import history_jobs, stream_jobs
+from carelake.operators import quality
+from carelake.plans import history_jobs, inputs, mart_jobs, model_jobs, stream_jobs
 from carelake.sources.csv import load_csv, load_csv_inferred
+from carelake.sources.raw import read_table
+from carelake.sources.sinks import latest_version
+from carelake.sources.storage import lasting_folder
 
 
 @pytest.mark.parametrize("job", [history_jobs.snapshot_patients_job, stream_jobs.stream_stage_patients_job, stream_jobs.stream_department_visit_counts_job])
@@ -35,3 +41,49 @@ def test_halves_and_patterns(spark):
     parsed = rows.selectExpr("'Numeric' AS kind", "result").select(numbers.numeric_result_value("kind", "result").alias("v"))
     assert [r.v for r in parsed.collect()] == [None, None, -7.5]
     assert rows.selectExpr("'09:00:00\n' AS t").where(f"t rlike r'{TIME_OF_DAY_PATTERN}'").count() == 0
+
+
+@pytest.mark.parametrize("job,name", [(mart_jobs.patient_summary_job, "patient_summary"), (mart_jobs.department_metrics_job, "department_metrics")])
+def test_a_mart_is_stored_and_replaced(spark, data_root, job, name):
+    root = f"{data_root}/sf0.001"
+    folder = lasting_folder(spark, name, root)
+    rows = job(spark, root).count()
+    first = latest_version(spark, folder)
+    assert job(spark, root).count() == rows and latest_version(spark, folder) > first
+    namespace, _, key = folder.rpartition("/")
+    assert read_table(spark, key, namespace).count() == rows
+
+
+def test_a_date_range_reads_the_stored_visits(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    model_jobs.department_metrics_in_range_job(spark, root)
+    stored = latest_version(spark, lasting_folder(spark, "stg_visits", root))
+    assert model_jobs.department_metrics_in_range_job(spark, root).count() > 0
+    assert latest_version(spark, lasting_folder(spark, "stg_visits", root)) == stored
+
+
+def test_the_example_model_counts_each_visit_once(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    patients = inputs.staged_patients(spark, root).select("patient_id").distinct()
+    visits = inputs.staged_visits(spark, root).where("visit_status = 'Completed'")
+    assert model_jobs.custom_model_job(spark, root).agg({"visits": "sum"}).first()[0] == visits.join(patients, "patient_id").count()
+
+
+def test_the_current_time_is_utc():
+    clock, now = inputs.Clock.now(), dt.datetime.now(dt.timezone.utc)
+    assert abs(now - clock.run_ts) < dt.timedelta(minutes=1) and clock.as_of == clock.run_ts.date()
+
+
+def test_a_suite_of_all_kinds_of_checks(spark):
+    people = spark.createDataFrame([("1", "a", 5), ("1", "x", -1), (None, "x", -2), ("2", None, None)], "id string, kind string, age int")
+    visits = spark.createDataFrame([("1",), ("3",), ("3",), (None,)], "id string")
+    checks = [
+        quality.Check("people", "id", "unique"), quality.Check("people", "id", "not_null"), quality.Check("people", "age < 0", "rule"),
+        quality.Check("people", "kind", "accepted_values", values=("a", "b")), quality.Check("visits", "id", "relationships", "people", "id"),
+        quality.Check("people", "age > 5", "rule"),
+    ]
+    found = {(r.column_name, r.test): (r.failures, r.status) for r in quality.quality_report({"people": people, "visits": visits}, checks).collect()}
+    assert found == {
+        ("id", "unique"): (1, "fail"), ("id", "not_null"): (1, "fail"), ("age < 0", "rule"): (2, "fail"),
+        ("kind", "accepted_values"): (1, "fail"), ("id", "relationships"): (2, "fail"), ("age > 5", "rule"): (0, "pass"),
+    }
