@@ -109,7 +109,10 @@ def fit(
     chance = F.xxhash64(id_column)
     labels = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("_id"), F.col(label_column).alias("label"), chance.alias("_chance"))
     for_weights = F.pmod("_chance", F.lit(3)) == 0
-    first = lambda rows, most: rows.orderBy("_chance", "label").limit(most)
+
+    def first(rows: DataFrame, most: int) -> DataFrame:
+        return rows.orderBy("_chance", "label").limit(most)
+
     chosen = first(labels.where(for_weights), fitted_rows).withColumn("use", F.lit("weights"))
     for label in (0, 1):
         chosen = chosen.union(first(labels.where(~for_weights & (F.col("label") == label)), dictionary_rows).withColumn("use", F.lit("dictionary")))

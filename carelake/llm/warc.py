@@ -31,6 +31,11 @@ def _lines(*fields: tuple[str, Column]) -> Column:
     return F.concat(*(F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit("")) for name, value in fields))
 
 
+def _name(page: Column) -> Column:
+    """The record id of a page."""
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
+
+
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html") -> None:
     """Write one record per row of ``pages`` into gzipped archives in a new ``folder``.
 
@@ -46,16 +51,15 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
     records = pages.join(shared, "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("id"), F.col("first").isNotNull())
-    name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(column.cast("string"), F.lit("")), F.lit(">"))
     response = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _lines(("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.col("bytes"))), F.lit("\r\n"))
     block = F.concat(response, F.when(revisit, "").otherwise(F.col("payload")))
     head = _lines(
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        ("WARC-Record-ID", name(F.col("id"))),
+        ("WARC-Record-ID", _name(F.col("id"))),
         ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        ("WARC-Refers-To", F.when(revisit, name(F.col("first")))),
+        ("WARC-Refers-To", F.when(revisit, _name(F.col("first")))),
         ("WARC-Profile", F.when(revisit, _SAME_PAYLOAD)),
         ("Content-Type", F.lit("application/http;msgtype=response")),
         ("Content-Length", F.octet_length(block)),
