@@ -74,16 +74,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a folder on its (possibly remote) file system."""
     p, fs = _hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
-
-
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path`` (empty if it does not exist)."""
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
