@@ -222,3 +222,23 @@ def monthly_trends(visits: DataFrame) -> DataFrame:
         F.avg("duration_minutes").alias("avg_monthly_duration"),
         F.sum("visit_cost").alias("monthly_revenue"),
     )
+
+
+def compare_departments(prod: DataFrame, dev: DataFrame) -> DataFrame:
+    """How each department's metrics differ between two environments.
+
+    ``change`` is 'added' (only in ``dev``), 'removed' (only in ``prod``), 'changed' if
+    any count differs, else 'same'. A NULL department matches the other's.
+    """
+    counts = F.struct(*[f.name for f in prod.schema.fields if f.dataType.typeName() == "long"])
+    sides = prod.select("department", F.lit("prod").alias("side"), counts.alias("counts"), "total_revenue").unionByName(
+        dev.select("department", F.lit("dev").alias("side"), counts.alias("counts"), "total_revenue"))
+    of = {side: F.max(F.when(F.col("side") == side, F.struct("counts", "total_revenue"))).alias(side) for side in ("prod", "dev")}
+    both = sides.groupBy("department").agg(*of.values())
+    change = (
+        F.when(F.col("prod").isNull(), "added").when(F.col("dev").isNull(), "removed")
+        .when(F.col("prod.counts").eqNullSafe(F.col("dev.counts")), "same").otherwise("changed")
+    )
+    return both.select(
+        "department", change.alias("change"), F.col("prod.counts.total_visits").alias("prod_visits"), F.col("dev.counts.total_visits").alias("dev_visits"),
+        F.col("prod.total_revenue").alias("prod_revenue"), F.col("dev.total_revenue").alias("dev_revenue"))

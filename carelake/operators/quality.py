@@ -280,8 +280,9 @@ class Check:
     """One declared check.
 
     ``test`` is 'unique', 'not_null', 'relationships' (with the parent's model and
-    column), 'accepted_values' (with ``values``) or 'rule', for which ``column_name``
-    is a SQL predicate that is true on a violation.
+    column), 'accepted_values' (with ``values``) or 'rule'. A rule's ``predicate`` is SQL
+    that is true on a violation, and ``column_name`` its name; without a predicate the
+    name itself is the SQL.
     """
 
     model: str
@@ -290,6 +291,7 @@ class Check:
     parent_model: str | None = None
     parent_column: str | None = None
     values: tuple[str, ...] = ()
+    predicate: str | None = None
 
 
 def _layer_checks(prefix: str) -> list[Check]:
@@ -321,6 +323,14 @@ CLINICAL_CHECKS = (
     ]
 )
 
+# The declared suite with the accepted values of coded columns and the business rules.
+FULL_SUITE = (
+    CLINICAL_CHECKS
+    + [Check(table, column, "accepted_values", values=tuple(values)) for (table, column), values in ACCEPTED_VALUES.items()]
+    + [Check("stg_visits", name, "rule", predicate=predicate) for name, predicate in VISIT_RULES.items()]
+    + [Check("stg_patients", "valid_age", "rule", predicate="age < 0 or age > 150")]
+)
+
 
 def _failures(check: Check) -> Column:
     """What a key that occurs in ``_rows`` rows adds to the failures; NULL if nothing."""
@@ -370,7 +380,7 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = CL
     """
     uses: dict[str, dict[str, list[tuple[int, Column, bool]]]] = {}
     for i, check in enumerate(checks):
-        uses.setdefault(check.model, {}).setdefault(check.column_name, []).append((i, _failures(check), False))
+        uses.setdefault(check.model, {}).setdefault(check.predicate or check.column_name, []).append((i, _failures(check), False))
         if check.test == "relationships":
             found = F.when(F.col("_key").isNotNull(), F.lit(0).cast("bigint"))
             uses.setdefault(check.parent_model, {}).setdefault(check.parent_column, []).append((i, found, True))

@@ -194,6 +194,13 @@ def lab_results_trend(labs: DataFrame) -> DataFrame:
     return labs.groupBy("test_date").agg(F.count(F.lit(1)).alias("results"))
 
 
+def is_critical(factor: float = 0.5) -> F.Column:
+    """True for a numeric result beyond a reference bound by more than ``factor`` range widths."""
+    v, lo, hi = F.col("numeric_result_value"), F.col("reference_range_min"), F.col("reference_range_max")
+    w = hi - lo
+    return v.isNotNull() & lo.isNotNull() & hi.isNotNull() & (w >= 0) & ((v > hi + w * factor) | (v < lo - w * factor))
+
+
 def critical_lab_values(labs: DataFrame, factor: float = 0.5) -> DataFrame:
     """Numeric results beyond a reference bound by more than ``factor`` range widths.
 
@@ -201,11 +208,9 @@ def critical_lab_values(labs: DataFrame, factor: float = 0.5) -> DataFrame:
     value above max + factor*w or below min - factor*w. Rows with a missing
     bound or an inverted range (w < 0) are skipped.
     """
-    v, lo, hi = F.col("numeric_result_value"), F.col("reference_range_min"), F.col("reference_range_max")
-    w = hi - lo
-    return labs.where(
-        v.isNotNull() & lo.isNotNull() & hi.isNotNull() & (w >= 0) & ((v > hi + w * factor) | (v < lo - w * factor))
-    ).select("lab_result_id", "patient_id", "test_name", "numeric_result_value", "reference_range_min", "reference_range_max")
+    return labs.where(is_critical(factor)).select(
+        "lab_result_id", "patient_id", "test_name", "numeric_result_value", "reference_range_min", "reference_range_max"
+    )
 
 
 def pending_lab_results(labs: DataFrame) -> DataFrame:

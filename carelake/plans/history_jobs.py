@@ -34,6 +34,29 @@ def upsert_patients_job(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, path)
 
 
+def load_patient_changes(spark: SparkSession, path: str, arrived: DataFrame) -> None:
+    """Merge the changes newer than the last load into the patient table stored at ``path``.
+
+    Late changes, not newer than the newest one loaded, are skipped. Changes whose
+    columns differ from the table's are refused.
+    """
+    table = read_current(spark, path)
+    new = history.incremental_rows(arrived, table)
+    merged = history.upsert(table, new)  # also refuses other columns when nothing is new
+    if not new.isEmpty():
+        write_table(merged, path)
+
+
+def incremental_patient_load_job(spark: SparkSession, root: str, cutoff: dt.datetime = EARLIER_LOAD_CUTOFF) -> DataFrame:
+    """Start a patient table and load its changes twice: those received before ``cutoff``, then all."""
+    path = lasting_folder(spark, "patients_incremental", root)
+    write_table(history.with_updated_date(read_raw(spark, root, "patients")), path)
+    updates = read_raw(spark, root, "patient_updates")
+    load_patient_changes(spark, path, updates.where(F.col("received_at") < F.lit(cutoff)))
+    load_patient_changes(spark, path, updates)
+    return read_current(spark, path)
+
+
 def snapshot_patients_job(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
     """Apply the change feed's daily batches to the stored patient history.
 

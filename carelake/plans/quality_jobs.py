@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import marts, quality
@@ -35,6 +37,11 @@ def quality_report_job(spark: SparkSession, root: str, clock: Clock = Clock()) -
     return quality.quality_report(suite_tables(spark, root, clock))
 
 
+def full_quality_suite_job(spark: SparkSession, root: str, clock: Clock = Clock(), checks: Sequence[quality.Check] = quality.FULL_SUITE) -> DataFrame:
+    """Key, not-null, reference, accepted-value and business-rule checks, or a suite of one's own."""
+    return quality.quality_report(suite_tables(spark, root, clock), checks)
+
+
 def duplicate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Key values occurring more than once in each raw extract."""
     return quality.duplicate_keys(_raw(spark, root))

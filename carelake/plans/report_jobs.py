@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import episodes, marts, quality, reports
+from carelake.operators import dashboard, episodes, lab_series, marts, quality, reports
 from carelake.plans.inputs import Clock, staged_labs, staged_patients, staged_visits
 from carelake.sources.raw import read_raw
 
@@ -227,3 +227,23 @@ def payer_mix_by_department_job(spark: SparkSession, root: str, clock: Clock = C
 def survey_coverage_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
     """Share of completed visits that received a survey, per department and month."""
     return reports.survey_coverage(staged_visits(spark, root, clock), read_raw(spark, root, "visit_surveys"))
+
+
+def lab_retest_outcomes_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """Per test: needed retests, those done, and how often the result category changed."""
+    return lab_series.retest_outcomes(staged_labs(spark, root, clock))
+
+
+def patient_lab_trends_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """First and latest value and yearly trend of each patient's numeric results."""
+    return lab_series.lab_trends(staged_labs(spark, root, clock))
+
+
+def diagnosis_comorbidity_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """Diagnoses that occur in the same patients, with their lift over chance."""
+    return dashboard.diagnosis_comorbidity(staged_visits(spark, root, clock))
+
+
+def operations_dashboard_job(spark: SparkSession, root: str, clock: Clock = Clock(), start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:
+    """All tiles of the operations dashboard for a date range."""
+    return dashboard.operations_dashboard(staged_visits(spark, root, clock), staged_labs(spark, root, clock), start, end)
