@@ -3,6 +3,8 @@
 All texts are made up for the tests.
 """
 
+import itertools
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -240,10 +242,38 @@ def test_classifier_on_held_out_texts(spark):
 def test_likeness_prefers_the_wanted_kind(spark):
     rng = random.Random(4)
     docs = spark.createDataFrame([(i, " ".join(words(rng, 60, 50) if i % 2 else [f"z{w}" for w in words(rng, 60, 50)])) for i in range(200)] + [(-1, None)], "doc_id int, text string")
-    found = {r.doc_id: r.score for r in lm_scoring.score_likeness(docs, docs.where("doc_id % 2 = 1 and doc_id < 100")).collect()}
+    found = {r.doc_id: r.score for r in lm_scoring.score_likeness(docs, docs.where("doc_id % 2 = 1 and doc_id < 100 or doc_id = -1")).collect()}
     assert found.pop(-1) == 0 and min(s for i, s in found.items() if i % 2) > max(s for i, s in found.items() if not i % 2)
 
 
+def test_likeness_equals_plain_counts_over_many_blocks(spark, docs, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 5000)
+    rows = {r.doc_id: SPACED.findall(lower(r.text)) for r in docs.where("doc_id is not null").dropDuplicates(["doc_id"]).collect()}
+    unique = spark.createDataFrame([(i, " ".join(text)) for i, text in rows.items()], "doc_id bigint, text string")
+    wanted = {i for i in rows if i % 3 == 0}
+    found = lm_scoring.score_likeness(unique, spark.createDataFrame([(i,) for i in [*wanted, *wanted, 10**9]], "doc_id bigint")).collect()
+    assert len(found) == len(rows)
+
+    def loss(text, own, chosen):
+        others = [rows[i] for i in chosen if i != own]
+        single, pairs = Counter(w for t in others for w in t), Counter(p for t in others for p in itertools.pairwise(t))
+        total = 0
+        for i, word in enumerate(text):
+            chance = (single[word] + 1) / (sum(single.values()) + lm_scoring.VOCABULARY)
+            if i:
+                chance = 0.6 * min(1, pairs[text[i - 1], word] / max(single[text[i - 1]], 1)) + 0.4 * chance
+            total -= math.log(chance)
+        return total / len(text)
+
+    for row in found:
+        text = rows[row.doc_id]
+        if text:
+            assert row.corpus_loss == pytest.approx(loss(text, row.doc_id, rows), rel=1e-3)
+            assert row.wanted_loss == pytest.approx(loss(text, row.doc_id, wanted), rel=1e-3)
+        else:
+            assert (row.n_words, row.corpus_loss, row.wanted_loss, row.score) == (0, None, None, 0)
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.where("false"), spark.createDataFrame([], "item_id bigint, text string")
     assert ngram_join.similar_documents(none).count() == 0
