@@ -22,6 +22,9 @@ _JOB_MODULES = [
     "carelake.plans.history_jobs",
     "carelake.plans.stream_jobs",
     "carelake.plans.model_jobs",
+    "carelake.plans.clinic_jobs",
+    "carelake.plans.research_jobs",
+    "carelake.plans.risk_jobs",
     "carelake.plans.nightly",
 ]
 
