@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import base64
 import itertools
 import math
 import random
@@ -131,6 +132,53 @@ def test_quality_counts(docs, texts):
     assert quality_rules.keep_good_documents(docs).columns == docs.columns
 
 
+PROSE = {
+    "english": """The ferry left the harbour a little after seven, when the fog had finally lifted from the water. Marta stood at the rail and
+counted the houses along the shore, as she had done every summer since she was small. There were fewer lights now than before; the
+bakery had closed, and the old schoolhouse was waiting for someone brave enough to mend its roof. Her brother came up the stairs with
+two cups of coffee and a newspaper from last week. He said that the captain expected rain by noon, though the sky gave no sign of it.
+They talked about their father's garden, about which trees should be cut back before winter and who would look after the bees. Neither
+of them mentioned the letter. When the island came into view they both fell silent, and only the gulls and the slow engine could be heard.
+On the pier a boy was waving a red scarf, and behind him stood the postman with his bicycle, exactly as if no time had gone by at all.
+Marta laughed, put down her cup and looked for the little brass key that she had carried in her pocket since the funeral.""",
+    "russian": """Утром над рекой стоял густой туман, и рыбаки долго не решались отчалить от берега. Старый Егор сидел на перевёрнутой лодке,
+чинил сеть и рассказывал внуку, какой высокой была вода в год его рождения. Мальчик слушал внимательно, но всё время смотрел на мост, откуда
+должна была приехать мать. К полудню выглянуло солнце, в деревне запахло свежим хлебом, а у колодца собрались соседки. Они спорили о цене на
+яблоки, смеялись и поглядывали на дорогу. Наконец показался синий автобус, и мальчик побежал ему навстречу, забыв на песке свои сапоги.
+Дед только покачал головой, поднял их и медленно пошёл следом.""",
+    "hindi": """सुबह होते ही गाँव के लोग अपने खेतों की ओर निकल पड़े। रात भर बारिश हुई थी, इसलिए मिट्टी नरम थी और हवा में ठंडक थी। मीरा ने अपनी दादी के लिए चाय बनाई
+और खिड़की के पास बैठकर पुरानी चिट्ठियाँ पढ़ने लगी। उसके भाई ने शहर से लिखा था कि वह अगले महीने घर लौटेगा और साथ में नई किताबें लाएगा। दादी मुस्कुराईं और बोलीं कि तब तक
+आम भी पक जाएँगे। दोपहर में बच्चे नदी किनारे खेलते रहे, और शाम को सबने मिलकर गीत गाए।""",
+    "arabic": """خرج الصياد من بيته قبل شروق الشمس، وحمل شباكه القديمة على كتفه. كان البحر هادئا في ذلك الصباح، ولم يكن على الشاطئ سوى قط رمادي ينتظر نصيبه من السمك.
+جلس الرجل قليلا على الصخور، وتذكر أيام طفولته حين كان والده يعلمه أسماء النجوم والرياح. ثم دفع قاربه إلى الماء وجدف ببطء نحو الجزيرة الصغيرة. عند الظهر عاد ومعه
+سلة ممتلئة، فاستقبله الأطفال بالضحك، وأعدت زوجته طعاما يكفي الجيران جميعا. وفي المساء حكى لهم قصة السفينة التي ضاعت بين الضباب ثم وجدت طريقها بفضل أغنية.
+نام الصغار قبل نهاية الحكاية، فأطفأ المصباح وأغلق الباب بهدوء، وبقي يسمع صوت الموج حتى غلبه النعاس هو أيضا.""",
+    "chinese": """清晨的雾还没有散，老街上已经有人扫地。卖豆浆的大婶推开木门，把炉火点得很旺。我背着书包，慢慢走过石桥，看见河里有两只白鹅。桥头的理发店换了招牌，
+玻璃擦得发亮。师傅认识我父亲，每次都要问他身体好不好。我说他很好，最近在学画画。师傅笑了，说年轻时也想当画家，可惜家里穷，只好拿起剪刀。学校在山坡上，
+要走一百多级台阶。春天两旁开满杏花，秋天落叶没过鞋面。同学小林总是迟到，因为他要先送妹妹去幼儿园。老师知道以后，没有批评他，反而给他留了一个靠门的座位。
+中午我们坐在操场边吃饭，交换各自带来的菜。他的母亲会做腌萝卜，又脆又甜。下午下起小雨，屋檐滴水，教室里很安静。放学时天空忽然放晴，远处出现一道彩虹。
+我们谁也没有带伞，却都不着急回家，沿着河岸唱歌，直到路灯亮起。祖母站在巷口等我，手里提着灯笼，口袋里装着热栗子。
+她问我冷不冷，我摇摇头，把彩虹的事告诉她。她听完点点头，说明天会是晴天，可以晒被子。夜里风停了，猫睡在窗台上，我梦见自己会飞。""",
+}
+
+
+def test_encoded_data_is_dropped_and_prose_of_all_scripts_kept(spark):
+    rng, rows = random.Random(6), {}
+    for size, width, indent in itertools.product((1100, 1600, 2100, 6000, 12_000, 400_000), (64, 76), ("", "    ")):
+        code = base64.b64encode(rng.randbytes(size)).decode()
+        rows[f"base64 {size} {width} {indent!r}"] = "\n".join(indent + code[i : i + width] for i in range(0, len(code), width))
+    for size in (6000, 9000):
+        rows[f"printable {size}"] = "".join(chr(rng.randrange(32, 127)) for _ in range(size))
+    for script, text in PROSE.items():
+        rows[script] = re.sub("([，。])\n?", r"\1\n", text)  # Chinese has no spaces; here each clause is a line
+        assert len(rows[script].encode()) >= 1000
+    rows["mostly prose"] = PROSE["english"] + "\n" + PROSE["russian"] + "\n" + PROSE["hindi"] + "\n" + base64.b64encode(rng.randbytes(600)).decode()
+    found = quality_rules.judge_quality(spark.createDataFrame(list(rows.items()), "name string, text string")).collect()
+    assert {r.name for r in found if r.kept} == {*PROSE, "mostly prose"}
+    # A short indented chunk compresses like Chinese.
+    assert all(r.odd_chunks == 1 for r in found if r.name.startswith("base64") and r.name.endswith("''"))
+
+
 def test_shards_are_the_best_consecutive_ones():
     def best(sizes, shards):
         if shards == 1:
