@@ -27,8 +27,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain text of the benchmark items."""
-    return remove_items(docs, corpus_table(spark, root, "benchmark"))
+    """Cut text of the benchmark items out of documents; drop those that mostly consist of it."""
+    return remove_items(docs, corpus_table(spark, root, "benchmark"), most_covered=0.5)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

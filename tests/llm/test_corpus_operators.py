@@ -114,6 +114,16 @@ def test_benchmark_items_in_documents(spark, docs, texts, most, monkeypatch):
             assert LETTERS.findall(lower(row.clean_text)) == [x for k, x in enumerate(w) if k not in hit]
 
 
+def test_pipeline_cuts_benchmark_text_and_drops_what_is_mostly_that(spark, tmp_path):
+    import corpus_pipeline
+
+    item, own = " ".join(f"item{i}" for i in range(12)), " ".join(f"own{i}" for i in range(100))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"{own}. {item}! {own}"), (2, f"own0 {item} own1"), (3, own), (4, None)]
+    found = corpus_pipeline.decontamination(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: f"{own}. ! {own}", 3: own, 4: None}
+
+
 def test_quality_counts(docs, texts):
     for row in quality_rules.judge_quality(docs).collect():
         text = dict(texts)[row.doc_id] or ""
