@@ -42,6 +42,17 @@ NOTICES = (
     Notice("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ("creative commons attribution noncommercial",)),
     Notice("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
+    Notice("cc-by-sa", "creative commons attribution sharealike 4 0 international license", ("creative commons attribution sharealike",)),
+    Notice("cc-by-nd", "creative commons attribution noderivatives 4 0 international license", ("creative commons attribution noderivatives",)),
+    Notice("cc-by", "creative commons attribution 4 0 international license", ("creative commons attribution 4 0",)),
+    Notice("cc-by", "creative commons attribution 3 0 unported license", ("creative commons attribution 3 0",)),
+    Notice("cc-by", "licensed under cc by 4 0", ("cc by 4 0",)),
+    Notice("cc0", "has waived all copyright and related or neighboring rights to", ("waived all copyright and related or neighboring rights",)),
+    Notice("cc0", "cc0 1 0 universal", ("cc0 1 0",)),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", ("permission to use copy modify", "with or without fee is hereby granted", "appear in all copies")),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
+    Notice("boost", "distributed under the boost software license version 1 0", ("boost software license",)),
+    Notice("epl", "made available under the terms of the eclipse public license 2 0", ("eclipse public license",)),
 )
 #: Names of licences; a text that has one has the licence.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}

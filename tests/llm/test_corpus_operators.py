@@ -287,6 +287,31 @@ def test_licence_names_and_notices(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_usual_wording_of_each_licence(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} License."
+    texts = {
+        cc.format("-ShareAlike 4.0 International"): "cc-by-sa",
+        cc.format("-ShareAlike 3.0 Unported"): "cc-by-sa",
+        cc.format("-NonCommercial 4.0 International"): "cc-by-nc",
+        cc.format("-NoDerivatives 4.0 International"): "cc-by-nd",
+        cc.format(" 4.0 International"): "cc-by",
+        cc.format(" 3.0 Unported"): "cc-by",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": "cc0",
+        "Released under CC0 1.0 Universal.": "cc0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": "epl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": "bsd",
+        "The software was released to the public, and all rights to the work are free of a license.": "",
+    }
+    found = licenses.find_licenses(spark.createDataFrame([(f"Some words before. {x} And after.", x) for x in texts], "text string, notice string"))
+    assert {r.notice: r.labels for r in found.collect()} == texts
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(words(rng, 80) if i % 3 else [f"{w.upper()}!!" for w in words(rng, 80)]), int(i % 3 > 0)) for i in range(600)]
