@@ -30,7 +30,7 @@ def operations_dashboard(visits: DataFrame, labs: DataFrame, start, end) -> Data
     The tiles for emergency visits and pending results always have a row. A return
     visit after ``end`` still counts as a readmission.
     """
-    nothing, hour = F.lit(None).cast("string"), F.date_format("visit_datetime", "HH")
+    nothing, hour = F.lit(None).cast("string"), F.lpad(F.hour("visit_datetime").cast("string"), 2, "0")
     tiles = _counted(
         filter_date_range(visits, "visit_date", start, end),
         _entry("Emergency Visits", nothing, shown=F.col("visit_type") == "Emergency"),

@@ -100,10 +100,35 @@ VISIT_SURVEYS = _fields(
     ]
 )
 
+ADMISSIONS = _fields(
+    [
+        ("admission_id", _L),
+        ("visit_id", _S),
+        ("patient_id", _S),
+        ("department", _S),
+        ("admitted_at", T.TimestampNTZType()),
+        ("discharged_at", T.TimestampNTZType()),
+    ]
+)
+
+LAB_REPORTS = _fields(
+    [("report_id", _L), ("lab_result_id", _S), ("report_status", _S), ("reported_at", T.TimestampNTZType())]
+)
+
+INSURANCE_PERIODS = _fields(
+    [("period_id", _L), ("patient_id", _S), ("insurance_type", _S), ("valid_from", _D), ("valid_to", _D)]
+)
+
 RAW_SCHEMAS = {
     "patients": PATIENTS,
     "visits": VISITS,
     "lab_results": LAB_RESULTS,
     "patient_updates": PATIENT_UPDATES,
     "visit_surveys": VISIT_SURVEYS,
+    "clinic_patients": PATIENTS,
+    "clinic_visits": VISITS,
+    "clinic_lab_results": LAB_RESULTS,
+    "admissions": ADMISSIONS,
+    "lab_reports": LAB_REPORTS,
+    "insurance_periods": INSURANCE_PERIODS,
 }

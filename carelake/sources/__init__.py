@@ -2,6 +2,7 @@
 
 from carelake.sources.csv import ingest_csv, load_csv, load_csv_inferred
 from carelake.sources.raw import read_raw, read_table
+from carelake.sources.releases import StoredTable, Warehouse
 from carelake.sources.sinks import (
     latest_version,
     read_current,
@@ -13,6 +14,8 @@ from carelake.sources.sinks import (
 from carelake.sources.storage import is_directory, shared_folder
 
 __all__ = [
+    "StoredTable",
+    "Warehouse",
     "latest_version",
     "read_current",
     "ingest_csv",

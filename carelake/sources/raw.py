@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schemas import RAW_SCHEMAS
+from carelake.sources.releases import Warehouse
 from carelake.sources.sinks import read_current
 
 
@@ -16,9 +17,14 @@ def table_path(root: str, name: str) -> str:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan raw table ``name`` below ``root`` with its declared schema.
 
+    If extracts were landed below ``root``, the table is the newest landed one;
+    otherwise it is the Parquet table of that name.
     The declared schema is also the column order, so later projections and
     filters prune and push down into the Parquet scan.
     """
+    landed = Warehouse(spark, root).tables().get(name)
+    if landed is not None:
+        return landed.read(spark)
     schema = RAW_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select(*schema.fieldNames())
