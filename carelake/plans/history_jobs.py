@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import history
-from carelake.sources.raw import read_raw
-from carelake.sources.sinks import latest_version, read_current, write_table
-from carelake.sources.storage import lasting_folder
+from carelake.sources.raw import raw_version, read_raw
+from carelake.sources.releases import StoredTable, Warehouse
+from carelake.sources.sinks import read_current, write_table
+from carelake.sources.storage import is_directory, lasting_folder
 
 # Arrival cutoff standing in for what an earlier incremental run had loaded.
 EARLIER_LOAD_CUTOFF = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
@@ -57,25 +59,40 @@ def incremental_patient_load_job(spark: SparkSession, root: str, cutoff: dt.date
     return read_current(spark, path)
 
 
+def update_patient_history(spark: SparkSession, folder: str, changes: DataFrame, made_from: str = "") -> DataFrame:
+    """Apply batches of changes to the history stored in ``folder``; return all versions.
+
+    Closed versions never change again. They stay in the files that earlier updates
+    wrote, and only the open ones are read and written anew. Batches applied before
+    change nothing. If ``made_from`` names the same feed as at the last
+    update, nothing is read from it or written.
+    """
+    warehouse = Warehouse(spark, folder)
+    tables = warehouse.tables()
+    if not tables or not made_from or tables["open"].made_from != made_from:
+        versions = history.snapshot(changes, tables["open"].read(spark).drop("is_current") if tables else None)
+        base, batch = f"{warehouse.folder}/versions", f"batch={uuid.uuid4().hex}"
+        versions.write.partitionBy("is_current").parquet(f"{base}/{batch}")
+        now_open, now_closed = ([part] if is_directory(spark, f"{base}/{part}") else [] for part in (f"{batch}/is_current=true", f"{batch}/is_current=false"))
+        closed = [*(tables["closed"].parts if tables else ()), *now_closed]
+        warehouse.release({
+            "open": StoredTable(base, tuple(now_open), versions.schema, made_from), "closed": StoredTable(base, tuple(closed), versions.schema, made_from)})
+        tables = warehouse.tables()
+    return tables["closed"].read(spark).unionByName(tables["open"].read(spark))
+
+
 def snapshot_patients_job(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
-    """Apply the change feed's daily batches to the stored patient history.
+    """Apply the change feed's daily batches to the stored patient history and return it.
 
-    With ``history_path`` naming an existing history, only batches newer
-    than it change anything (replayed batches are ignored); otherwise a new
-    history is started. The new history is stored as a new version and
-    returned.
+    The history is kept for the tables of ``root``, or in ``history_path``. A run adds what the
+    feed has brought since the last one.
     """
-    previous = None
-    if history_path is not None and latest_version(spark, history_path) is not None:
-        previous = read_current(spark, history_path).drop("is_current")
-    path = history_path or lasting_folder(spark, "patient_history", root)
-    result = history.snapshot(read_raw(spark, root, "patient_updates"), previous)
-    write_table(result, path)
-    return read_current(spark, path)
+    folder = history_path or lasting_folder(spark, "patient_history", root)
+    return update_patient_history(spark, folder, read_raw(spark, root, "patient_updates"), raw_version(spark, root, "patient_updates"))
 
 
 def patient_attributes_as_of_job(spark: SparkSession, root: str, at: dt.datetime = AS_OF_MOMENT) -> DataFrame:
-    """Patient attributes valid at ``at`` according to the full history."""
+    """Patient attributes valid at ``at`` according to the stored history, which is first brought up to date if the feed has grown."""
     return history.attributes_as_of(snapshot_patients_job(spark, root), at)
 
 

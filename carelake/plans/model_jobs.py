@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.operators import marts, reports
 from carelake.plans.inputs import Clock, staged_labs, staged_patients, staged_visits
 from carelake.plans.staging_jobs import store_staged
-from carelake.sources.raw import read_raw
-from carelake.sources.sinks import latest_version, read_current, write_table
+from carelake.sources.raw import raw_version, read_raw
+from carelake.sources.releases import StoredTable, Warehouse
+from carelake.sources.sinks import read_current, write_table
 from carelake.sources.storage import lasting_folder, shared_folder
 
 
@@ -76,12 +77,14 @@ def department_metrics_in_range_job(
 ) -> DataFrame:
     """Department mart for visits in the first half of 2024, from the partitioned staged visits.
 
-    Reads the staged visits that the staging job has stored; only without any are they stored here.
+    The visits are stored by date once and again whenever the raw table has changed.
     """
     visits = staged_visits(spark, root, clock)
     path = lasting_folder(spark, "stg_visits", root)
-    if latest_version(spark, path) is None:
-        store_staged(visits, "stg_visits", path)
+    warehouse, version = Warehouse(spark, path), raw_version(spark, root, "visits")
+    stored = warehouse.tables().get("stg_visits")
+    if stored is None or stored.made_from != version:
+        warehouse.release({"stg_visits": StoredTable(store_staged(visits, "stg_visits", path), ("",), visits.schema, version)})
     return department_metrics_in_range(
         spark, path, staged_labs(spark, root, clock), start, end, clock.run_ts, visit_schema=visits.schema
     )

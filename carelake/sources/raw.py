@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schemas import RAW_SCHEMAS
 from carelake.sources.releases import Warehouse
 from carelake.sources.sinks import read_current
+from carelake.sources.storage import _hadoop_path
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,6 +33,17 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+def raw_version(spark: SparkSession, root: str, name: str) -> str:
+    """A name for the present content of a raw table: it changes when a file is added, removed or written again."""
+    landed = Warehouse(spark, root).tables().get(name)
+    path, files = _hadoop_path(spark, table_path(root, name) if landed is None else landed.base)
+    listed, found = files.listFiles(path, True), []
+    while listed.hasNext():
+        file = listed.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def read_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """Scan a stored table: a catalog table, or the newest version below ``namespace`` when that is a path."""
     if namespace is None:

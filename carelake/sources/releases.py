@@ -23,11 +23,15 @@ from carelake.sources.storage import _hadoop_path
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The ``parts`` (folders below ``base``) that hold a table's rows, and its columns."""
+    """The ``parts`` (folders below ``base``) that hold a table's rows, and its columns.
+
+    ``made_from`` may name the input, so that a job can tell whether the table is still up to date.
+    """
 
     base: str
     parts: tuple[str, ...]
     schema: T.StructType
+    made_from: str = ""
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.parts:
@@ -55,7 +59,7 @@ class Warehouse:
             content = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return {name: StoredTable(t["base"], tuple(t["parts"]), T.StructType.fromJson(t["schema"])) for name, t in content.items()}
+        return {name: StoredTable(t["base"], tuple(t["parts"]), T.StructType.fromJson(t["schema"]), t["made_from"]) for name, t in content.items()}
 
     def read(self, name: str) -> DataFrame:
         """The rows of table ``name`` in the newest release."""
@@ -67,7 +71,7 @@ class Warehouse:
     def release(self, changed: dict[str, StoredTable], dropped: Sequence[str] = ()) -> None:
         """Publish ``changed`` tables together; all others stay as they are, apart from those ``dropped``."""
         tables = {name: table for name, table in self.tables().items() if name not in dropped} | changed
-        content = {name: {"base": t.base, "parts": t.parts, "schema": t.schema.jsonValue()} for name, t in tables.items()}
+        content = {name: {"base": t.base, "parts": t.parts, "schema": t.schema.jsonValue(), "made_from": t.made_from} for name, t in tables.items()}
         name = f"{self.folder}/releases/{_new_version_name()}"
         path, files = _hadoop_path(self.spark, f"{name}.json")
         draft = _hadoop_path(self.spark, f"{name}.draft")[0]

@@ -3,13 +3,14 @@
 The rows come from the small test tables; changed and deleted ones are made up.
 """
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import marts, staging
-from carelake.plans import incremental, nightly
+from carelake.plans import history_jobs, incremental, model_jobs, nightly
 from carelake.plans.ingest import ExtractRefused, ingest_extracts, load_extracts
 from carelake.plans.inputs import Clock
 from carelake.sources.raw import read_raw
@@ -117,3 +118,42 @@ def test_tables_are_released_together(spark, tmp_path):
     assert warehouse.read("visits").count() == 1
     warehouse.release({"visits": unreleased, "empty": StoredTable("none", (), one.schema)}, dropped=["mart"])
     assert {name: warehouse.read(name).count() for name in warehouse.tables()} == {"visits": 5, "empty": 0}
+
+
+def folder_with(spark, data_root, tmp_path, name, rows):
+    """A folder of raw tables in which table ``name`` has the given rows."""
+    root = tmp_path / "tables"
+    root.mkdir(exist_ok=True)
+    for table in ("visits", "lab_results", "patient_updates"):
+        if table != name and not (root / f"{table}.parquet").exists():
+            os.symlink(f"{data_root}/sf0.001/{table}.parquet", root / f"{table}.parquet")
+    rows.write.parquet(f"{root}/{name}.parquet", mode="append")
+    return str(root)
+
+
+def test_the_history_grows_with_the_feed(spark, data_root, tmp_path):
+    updates = read_raw(spark, f"{data_root}/sf0.001", "patient_updates")
+    once = history_jobs.update_patient_history(spark, str(tmp_path / "once"), updates)
+    early = F.col("received_at") < dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+    root = folder_with(spark, data_root, tmp_path, "patient_updates", updates.where(early))
+    before = history_jobs.snapshot_patients_job(spark, root)
+    assert 0 < before.count() < once.count()
+    closed = {file for file in before.inputFiles() if "is_current=false" in file}
+    folder_with(spark, data_root, tmp_path, "patient_updates", updates.where(~early))
+    after = history_jobs.snapshot_patients_job(spark, root)
+    assert_frames_close(after, once)
+    assert closed < set(after.inputFiles())
+
+    # Reading the history at a moment writes nothing while the feed is the same.
+    files = after.inputFiles()
+    assert history_jobs.patient_attributes_as_of_job(spark, root).count() > 0
+    assert sorted(history_jobs.snapshot_patients_job(spark, root).inputFiles()) == sorted(files)
+
+
+def test_a_date_range_sees_visits_that_came_later(spark, data_root, tmp_path):
+    visits = read_raw(spark, f"{data_root}/sf0.001", "visits").where("visit_date between '2024-01-01' and '2024-06-30' and visit_id is not null and patient_id is not null")
+    root = folder_with(spark, data_root, tmp_path, "visits", visits.where("visit_date < '2024-02-01'"))
+    count = lambda: model_jobs.department_metrics_in_range_job(spark, root).agg(F.sum("total_visits")).first()[0]
+    assert count() == visits.where("visit_date < '2024-02-01'").count()
+    folder_with(spark, data_root, tmp_path, "visits", visits.where("visit_date >= '2024-02-01'"))
+    assert count() == visits.count()
