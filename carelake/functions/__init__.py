@@ -22,6 +22,7 @@ from carelake.functions.dates import (
     days_between,
     days_since,
     quarter_label,
+    seconds_between,
     utc_date,
     utc_instant,
 )
@@ -77,6 +78,7 @@ __all__ = [
     "result_status",
     "round2",
     "safe_ratio",
+    "seconds_between",
     "trim_unicode",
     "utc_date",
     "utc_instant",

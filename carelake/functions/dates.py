@@ -99,3 +99,8 @@ def utc_instant(ntz) -> Column:
     return F.make_timestamp(
         F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c).cast("decimal(8,6)"), F.lit("UTC")
     )
+
+
+def seconds_between(earlier, later) -> Column:
+    """Seconds from one zone-free timestamp to another, whatever the session time zone; negative if ``later`` is earlier."""
+    return F.unix_seconds(utc_instant(later)) - F.unix_seconds(utc_instant(earlier))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake import functions as R
+from carelake.operators import reports
 from carelake.operators.episodes import readmission_flags
 from carelake.operators.reports import filter_date_range, is_critical
 
@@ -53,6 +56,35 @@ def operations_dashboard(visits: DataFrame, labs: DataFrame, start, end) -> Data
     return tiles.select("tile", "item", value.alias("value"))
 
 
+def dashboards_in_range(visits: DataFrame, labs: DataFrame, surveys: DataFrame, start, end) -> DataFrame:
+    """The charts of the executive, department, lab and quality dashboards: ``(chart, item, value)``.
+
+    Visits and results count by their own date, both ends included. 'Patient Count' and 'Compliance Rate', the
+    share of required follow-ups that have a date, always have a row.
+    """
+    visits, labs = filter_date_range(visits, "visit_date", start, end), filter_date_range(labs, "test_date", start, end)
+
+    def charts(rows: DataFrame, item: Column, **values: Column) -> DataFrame:
+        """One chart per keyword; its name is the keyword with spaces."""
+        return rows.select(F.inline(F.array(*(
+            F.struct(F.lit(name.replace("_", " ")).alias("chart"), item.cast("string").alias("item"), value.cast("double").alias("value")) for name, value in values.items()))))
+
+    departments = visits.groupBy("department").agg(
+        R.percentage(F.count_if(F.col("visit_status") == "Completed"), F.count(F.lit(1))).alias("completion"),
+        (F.avg("duration_minutes") / reports.MINUTES_PER_DAY).alias("stay"), F.count_distinct("patient_id").alias("patients"))
+    required = F.col("follow_up_required")
+    overall = visits.agg(F.count_distinct("patient_id").alias("patients"), R.percentage(F.count_if(required & F.col("follow_up_date").isNotNull()), F.count_if(required)).alias("compliance"))
+    found = [
+        charts(departments, F.col("department"), Department_Efficiency=F.col("completion"), Average_Length_of_Stay=F.col("stay"), Patient_Count_by_Department=F.col("patients")),
+        charts(reports.satisfaction(visits, surveys), F.col("department"), Patient_Satisfaction=F.col("avg_satisfaction")),
+        charts(reports.satisfaction(visits, surveys, "month"), F.substring(F.col("month").cast("string"), 1, 7), Patient_Satisfaction_Trend=F.col("avg_satisfaction")),
+        charts(reports.abnormal_by_test(labs), F.col("test_name"), Abnormal_Results_by_Test_Type=F.col("abnormal_results")),
+        charts(reports.lab_results_trend(labs), F.col("test_date"), Lab_Results_Trend=F.col("results")),
+        charts(overall, F.lit(None), Patient_Count=F.col("patients"), Compliance_Rate=F.col("compliance")),
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def diagnosis_comorbidity(visits: DataFrame) -> DataFrame:
     """Pairs of diagnosis codes that patients have in common, and their lift over chance.
 

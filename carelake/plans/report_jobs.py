@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import dashboard, episodes, lab_series, marts, quality, reports
+from carelake.operators import dashboard, episodes, followups, inpatients, lab_series, marts, quality, reports
 from carelake.plans.inputs import Clock, staged_labs, staged_patients, staged_visits
 from carelake.sources.raw import read_raw
 
@@ -247,3 +247,33 @@ def diagnosis_comorbidity_job(spark: SparkSession, root: str, clock: Clock = Clo
 def operations_dashboard_job(spark: SparkSession, root: str, clock: Clock = Clock(), start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:
     """All tiles of the operations dashboard for a date range."""
     return dashboard.operations_dashboard(staged_visits(spark, root, clock), staged_labs(spark, root, clock), start, end)
+
+
+def dashboards_in_range_job(spark: SparkSession, root: str, clock: Clock = Clock(), start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:
+    """The charts of the other dashboards for a date range."""
+    return dashboard.dashboards_in_range(staged_visits(spark, root, clock), staged_labs(spark, root, clock), read_raw(spark, root, "visit_surveys"), start, end)
+
+
+def bed_census_job(spark: SparkSession, root: str) -> DataFrame:
+    """Occupied beds, admissions and discharges per department and day."""
+    return inpatients.bed_census(read_raw(spark, root, "admissions"))
+
+
+def inpatient_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Discharges, mean length of stay and readmissions per department."""
+    return inpatients.inpatient_report(read_raw(spark, root, "admissions"))
+
+
+def insurance_type_report_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """Patients, visits, revenue and stays per type of insurance at the time."""
+    return inpatients.insurance_type_report(staged_visits(spark, root, clock), read_raw(spark, root, "admissions"), read_raw(spark, root, "insurance_periods"))
+
+
+def lab_turnaround_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """Hours from test to final report per laboratory and test."""
+    return followups.lab_turnaround(staged_labs(spark, root, clock), read_raw(spark, root, "lab_reports"))
+
+
+def missed_followups_job(spark: SparkSession, root: str, clock: Clock = Clock()) -> DataFrame:
+    """Patients whose follow-up is overdue."""
+    return followups.missed_followups(staged_visits(spark, root, clock), clock.as_of)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("patients", "visits", "lab_results", "patient_updates", "visit_surveys")
+RAW_TABLES = ("patients", "visits", "lab_results", "patient_updates", "visit_surveys", "admissions", "lab_reports", "insurance_periods")
 
 
 def duckdb_rows(root: str, sql: str):
