@@ -1,6 +1,7 @@
 """Command line: run the nightly build, or any job, against a folder of raw tables.
 
     python -m carelake nightly RAW_ROOT NAMESPACE [--as-of DATE] [--run-ts TIME]
+    python -m carelake refresh RAW_ROOT WAREHOUSE [--land TABLE=CSV ...]
     python -m carelake run JOB RAW_ROOT [--out PATH] [--show N]
     python -m carelake list
 """
@@ -22,6 +23,7 @@ _JOB_MODULES = [
     "carelake.plans.history_jobs",
     "carelake.plans.stream_jobs",
     "carelake.plans.model_jobs",
+    "carelake.plans.erasure_jobs",
     "carelake.plans.clinic_jobs",
     "carelake.plans.research_jobs",
     "carelake.plans.risk_jobs",
@@ -53,6 +55,10 @@ def main(argv=None) -> None:
     build.add_argument("namespace")
     build.add_argument("--as-of", type=dt.date.fromisoformat, help="date that ages are measured against (default: the date of --run-ts)")
     build.add_argument("--run-ts", type=_utc, help="build time for the audit columns, UTC unless it has an offset (default: now)")
+    refresh = sub.add_parser("refresh", help="write the days that changed and bring the marts up to date")
+    refresh.add_argument("raw_root")
+    refresh.add_argument("warehouse")
+    refresh.add_argument("--land", nargs="+", default=[], metavar="TABLE=CSV", help="first land these extracts below RAW_ROOT")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("raw_root")
@@ -72,6 +78,16 @@ def main(argv=None) -> None:
         run_ts = args.run_ts or Clock.now().run_ts
         build_all(spark, args.raw_root, args.namespace, Clock(args.as_of or run_ts.date(), run_ts)).show()
         return
+    if args.command == "refresh":
+        from carelake.plans.incremental import refresh_warehouse
+        from carelake.plans.ingest import ingest_extracts
+        from carelake.sources.raw import read_raw
+
+        if args.land:
+            ingest_extracts(spark, dict(extract.split("=", 1) for extract in args.land), args.raw_root).show()
+        raw = {name: read_raw(spark, args.raw_root, name) for name in ("patients", "visits", "lab_results")}
+        print("refreshed" if refresh_warehouse(spark, raw, args.warehouse) else "nothing changed")
+        return
     result = jobs()[args.job](spark, args.raw_root)
     if args.out:
         from carelake.sources.sinks import write_table

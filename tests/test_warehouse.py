@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import marts, staging
-from carelake.plans import history_jobs, incremental, model_jobs, nightly
+from carelake.plans import erasure_jobs, history_jobs, incremental, model_jobs, nightly
 from carelake.plans.ingest import ExtractRefused, ingest_extracts, load_extracts
 from carelake.plans.inputs import Clock
 from carelake.sources.raw import read_raw
@@ -157,3 +157,23 @@ def test_a_date_range_sees_visits_that_came_later(spark, data_root, tmp_path):
     assert count() == visits.where("visit_date < '2024-02-01'").count()
     folder_with(spark, data_root, tmp_path, "visits", visits.where("visit_date >= '2024-02-01'"))
     assert count() == visits.count()
+
+
+def test_erased_patients_are_nowhere(spark, data_root, tmp_path):
+    """Made-up requests of three patients; a second erasure finds nothing more."""
+    root, target = tmp_path / "tables", str(tmp_path / "erased")
+    root.mkdir()
+    for name in erasure_jobs.TABLES:
+        rows = read_raw(spark, f"{data_root}/sf0.001", name)
+        date = {"visits": "visit_date", "lab_results": "test_date"}.get(name)
+        (rows.where(F.col(date) >= "2024-12-10") if date else rows).write.parquet(f"{root}/{name}.parquet")
+    asked = read_raw(spark, str(root), "visits").where("patient_id is not null").groupBy("patient_id").count().orderBy(F.desc("count"), "patient_id").limit(3)
+    ids = [r.patient_id for r in asked.collect()]
+    report = {r.table_name: r.rows_erased for r in erasure_jobs.erase_patients(spark, str(root), asked, target, Clock()).collect()}
+    assert report["patients"] >= 1 and report["visits"] >= 3
+    warehouse = Warehouse(spark, f"{target}/warehouse")
+    history = history_jobs.update_patient_history(spark, f"{target}/history", read_raw(spark, f"{target}/raw", "patient_updates"))
+    for rows in [*(warehouse.read(name) for name in warehouse.tables()), *(read_raw(spark, f"{target}/raw", name) for name in erasure_jobs.TABLES), history]:
+        assert "patient_id" not in rows.columns or rows.where(F.col("patient_id").isin(ids)).isEmpty()
+    again = erasure_jobs.erase_patients(spark, f"{target}/raw", asked, str(tmp_path / "again"), Clock())
+    assert {r.rows_erased for r in again.collect()} == {0}
