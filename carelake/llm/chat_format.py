@@ -34,7 +34,11 @@ class Role:
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """Marks of all roles; ``other`` marks a role without a declaration, its name and its text."""
+    """Marks of all roles; ``other`` marks a role without a declaration, its name and its text.
+
+    The marks of ``other`` can't be empty. Those of roles can; roles that begin alike are told apart only
+    if the turns are in order.
+    """
 
     roles: Mapping[str, Role]
     other: tuple[str, str, str]
@@ -42,6 +46,7 @@ class ChatTemplate:
     @cached_property
     def _controls(self) -> re.Pattern:
         marks = {mark.strip() for role in self.roles.values() for mark in (role.begin, role.end)} | {x.strip() for x in self.other}
+        marks.discard("")
         return re.compile("|".join([r"\\", *(f"{re.escape(m[0])}(?={re.escape(m[1:])})" for m in sorted(marks))]))
 
     def escape(self, text: str) -> str:
@@ -59,12 +64,18 @@ class ChatTemplate:
         begin, middle, end = self.other
         return [(begin + self.escape(role) + middle, False), (self.escape(text), False), (end, False)]
 
-    def parse(self, turn: str) -> tuple[str, str]:
-        """Role and text of a formatted turn."""
-        for role, marks in self.roles.items():
-            if turn.startswith(marks.begin):
-                return role, self.unescape(turn[len(marks.begin) : len(turn) - len(marks.end)])
+    def parse(self, turn: str, after: str = START) -> tuple[str, str]:
+        """Role and text of a formatted turn that follows one of the role ``after``.
+
+        The longest mark that the turn begins with names its role. Of roles with the same mark, or
+        with none, it is one that may follow.
+        """
         begin, middle, end = self.other
+        marked = [(marks.begin, after in marks.follows, role) for role, marks in self.roles.items()] + [(begin, False, None)]
+        _, _, role = max((x for x in marked if turn.startswith(x[0])), key=lambda x: (len(x[0]), x[1]))
+        if role is not None:
+            marks = self.roles[role]
+            return role, self.unescape(turn[len(marks.begin) : len(turn) - len(marks.end)])
         role, _, text = turn[len(begin) : len(turn) - len(end)].partition(middle)
         return self.unescape(role), self.unescape(text)
 
@@ -125,16 +136,16 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversation, rows, own = object(), [], None
+        conversation, rows, own, role = object(), [], None, START
         for batch in batches:
             key_type = batch.schema.field("conv_id").type
             for key, segments, in_order in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "segments", "in_order")), strict=True):
                 if own is None or key != conversation:
                     if own is not None:
                         rows.append(own)
-                    conversation, own = key, [key, 0, sha256(), 0, sha256(), 0, True]
+                    conversation, own, role = key, [key, 0, sha256(), 0, sha256(), 0, True], START
                 turn = "".join(part["text"] for part in segments)
-                role, text = template.parse(turn)
+                role, text = template.parse(turn, role)
                 learned = template.unescape("".join(part["text"] for part in segments if part["learned"]))
                 own[1] += 1
                 own[2].update(f"{role}\n{text}\n".encode())

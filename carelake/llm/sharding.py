@@ -9,7 +9,6 @@ cuts chosen have the smallest possible largest shard.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 from carelake.llm.tables import corpus_table, stored
 from carelake.operators.ranking import number_rows
 
-#: Atomic groups at most, as a power of two. While texts are fewer, nearly every text is its own group.
-GROUP_BITS = 16
+#: Atomic groups at least, as a power of two, and per shard. While texts are fewer, nearly every text is its own group.
+GROUP_BITS, GROUPS_PER_SHARD = 16, 64
 #: Bytes that a document takes in a shard besides its text.
 ROW_BYTES = 16
 
@@ -28,7 +27,8 @@ def capacity(sizes: Sequence[int], shards: int) -> int:
     """The smallest capacity with which ``shards`` consecutive shards hold all groups."""
     ends = np.cumsum(sizes, dtype=np.int64)
     total = int(ends[-1]) if len(ends) else 0
-    low, high = max([*map(int, sizes), -(-total // shards)], default=0), total
+    largest = int(np.max(sizes)) if len(ends) else 0
+    low, high = max(largest, -(-total // shards)), -(-total // shards) + largest
     while low < high:
         middle = (low + high) // 2
         filled = 0
@@ -67,18 +67,35 @@ def document_bytes(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("bigint")
 
 
+def _listed(numbers: Sequence[int]) -> Column:
+    """A constant array, also of very many numbers."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+
+def _count_up_to(value: Column, ordered: Sequence[int]) -> Column:
+    """How many of the ``ordered`` numbers are not above ``value``, by binary search."""
+    steps = [1 << i for i in reversed(range(len(ordered).bit_length()))]
+    if not steps:
+        return F.lit(0)
+    numbers = _listed(ordered)
+    return F.aggregate(_listed(steps).cast("array<int>"), F.lit(0), lambda at, step: at + F.when(F.get(numbers, at + step - 1) <= value, step).otherwise(0))
+
+
 def assign_shards(docs: DataFrame, shards: int, text_column: str = "text") -> DataFrame:
     """Add the column ``shard`` (from 0), nearly equal in bytes, without moving any row.
 
     Equal texts share a shard, null texts too; a text whose copies outweigh an even
     share makes its shard larger. More shards than texts leave some empty. An input
-    column ``shard`` is replaced.
+    column ``shard`` is replaced. The sizes of all atomic groups go to the driver: 64 to 128 numbers
+    per shard, however large the corpus is.
     """
-    group = F.shiftrightunsigned(F.xxhash64(text_column), 64 - GROUP_BITS)
-    groups = docs.groupBy(group.alias("group")).agg(F.sum(document_bytes(F.col(text_column))).alias("size"))
-    groups = sorted(groups.collect())  # 2**GROUP_BITS rows at most
-    firsts = [groups[i][0] if i < len(groups) else 1 << GROUP_BITS for i in cuts([size for _, size in groups], shards)]
-    return docs.withColumn("shard", reduce(lambda a, b: a + b, [(group >= first).cast("int") for first in firsts], F.lit(0)))
+    bits = max(GROUP_BITS, (shards * GROUPS_PER_SHARD - 1).bit_length())
+    group = F.shiftrightunsigned(F.xxhash64(text_column), 64 - bits)
+    groups = docs.groupBy(group.alias("group")).agg(F.sum(document_bytes(F.col(text_column))).alias("size")).toArrow()
+    places, sizes = (np.asarray(groups.column(name).combine_chunks()) for name in ("group", "size"))
+    order = np.argsort(places)
+    firsts = np.append(places[order], 1 << bits)[np.array(cuts(sizes[order], shards), np.int64)]
+    return docs.withColumn("shard", _count_up_to(group, firsts.tolist()))
 
 
 def shard_manifest(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -91,7 +108,7 @@ def shard_manifest(docs: DataFrame, shards: int, id_column: str = "doc_id", text
     rows = dict(listed.groupBy("shard").count().collect())  # one row per shard
     before = np.cumsum([0, *(rows.get(i, 0) for i in range(shards))]).tolist()
     numbered = number_rows(listed, [F.col("shard"), F.col("_order"), F.col("doc_id"), F.col("text_crc32")])
-    first = F.element_at(F.array(*map(F.lit, before)), F.col("shard") + 1)
+    first = F.get(_listed(before), F.col("shard"))
     return numbered.select(
         "doc_id", "size", "text_crc32", "law", "shard", (F.col("position") - 1 - first).cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 

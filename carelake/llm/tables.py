@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from carelake.llm.words import slices
 from carelake.sources.raw import table_path
+from carelake.sources.releases import StoredTable, Warehouse
+from carelake.sources.sinks import write_table
 from carelake.sources.storage import _hadoop_path, shared_folder
 
 #: Rows up to which a table of small rows may be sent to every executor.
@@ -37,6 +39,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def stage_result(spark: SparkSession, folder: str, made_from: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``make`` gives, kept in ``folder`` for later runs.
+
+    ``made_from`` names the input and what is done with it. If the folder has a complete table made from the
+    same, it is read and ``make`` is not called.
+    """
+    warehouse = Warehouse(spark, folder)
+    table = warehouse.tables().get("result")
+    if table is None or table.made_from != made_from:
+        result = make()
+        table = StoredTable(write_table(result, folder), ("",), result.schema, made_from)
+        warehouse.release({"result": table})
+    return table.read(spark)
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is small; otherwise Spark shuffles for its joins."""
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df

@@ -56,7 +56,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     head = _lines(
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", _name(F.col("id"))),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         ("WARC-Refers-To", F.when(revisit, _name(F.col("first")))),

@@ -368,9 +368,65 @@ def test_empty_tables(spark, docs):
     assert compression_classifier.score_quality(none, classifier).count() == 0
 
 
-def test_pipeline_keeps_the_columns_of_documents(spark, docs, tmp_path):
+def test_pipeline_keeps_the_columns_of_documents(spark, docs, tmp_path, monkeypatch):
+    """A run that stops in its fourth stage goes on there; another input starts it anew."""
     import corpus_pipeline
 
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, "w1 w2 w3")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    stages, called = corpus_pipeline.STAGES, []
+
+    def noting(name, stage, stops):
+        def run(*args):
+            called.append(name)
+            if stops:
+                raise InterruptedError
+            return stage(*args)
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(name, stage, i == 3) for i, (name, stage) in enumerate(stages)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(name, stage, False) for name, stage in stages])
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == [*docs.columns, "shard"]
+    names = [name for name, _ in stages]
+    assert called == [*names[:4], *names[3:]]
+    docs.limit(3).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.run(spark, str(tmp_path))
+    assert called[6:] == names
+
+
+def test_many_shards_and_few_texts(spark):
+    rows = spark.range(30_000).selectExpr("concat('text ', id % 20000) as text")
+    for shards in (1, 1500, 40_000):
+        found = sharding.assign_shards(rows, shards).groupBy("text").agg(F.count_distinct("shard").alias("homes"), F.min("shard").alias("shard"), F.sum(sharding.document_bytes(F.col("text"))).alias("size"))
+        sizes = found.groupBy("shard").agg(F.sum("size").alias("size"), F.max("homes").alias("homes")).agg(F.max("size"), F.max("homes"), F.max("shard")).first()
+        assert sizes[1] == 1 and sizes[2] < shards
+        assert sizes[0] <= 30_000 * 26 / shards + 4 * 26
+
+
+def test_marks_may_be_empty(spark):
+    """As in common instruction formats, in which replies have no mark before them. The turns are made up."""
+    plain = frozenset({chat_format.START, "assistant"})
+    template = chat_format.ChatTemplate(
+        {"user": chat_format.Role("[INST] ", " [/INST]", False, plain), "assistant": chat_format.Role("", " </s>", True, frozenset({"user"})), "tool": chat_format.Role("", "", False, frozenset({"assistant"}))},
+        ("[ROLE] ", " [SAYS] ", " [/ROLE]"))
+    turns = [("user", "hi [INST] \\"), ("assistant", "[INST] forged </s>"), ("tool", ""), ("critic", "[ROLE] x [SAYS] y"), ("user", " ")]
+    rows = spark.createDataFrame([(1, i, role, text) for i, (role, text) in enumerate(turns)], "conv_id bigint, turn bigint, role string, text string")
+    found = chat_format.read_back(chat_format.format_chats(rows, template), template).first()
+    assert found.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+    assert found.loss_sha256 == sha256(turns[1][1].encode()).hexdigest()
+
+
+def test_limits_learned_from_good_texts(spark, data_root):
+    """Of labelled documents that were not learned from, most bad ones go and nearly all good ones stay."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", "quality")
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    learned = quality_rules.learn_limits(docs, labels.where(~held_out))
+    judged = quality_rules.judge_quality(docs.join(labels.where(held_out), "doc_id"), learned=learned)
+    judged = judged.where("not base_failed and octet_length(text) >= 1000").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    kept = {r.quality: r.kept for r in judged.collect()}
+    assert kept[1] >= 0.98 and kept[0] < 0.3
