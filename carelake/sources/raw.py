@@ -34,9 +34,11 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def raw_version(spark: SparkSession, root: str, name: str) -> str:
-    """A name for the present content of a raw table: it changes when a file is added, removed or written again."""
+    """A name for the present content of a raw table: it changes when a file is added, removed or written again. Empty if there is no such table."""
     landed = Warehouse(spark, root).tables().get(name)
     path, files = _hadoop_path(spark, table_path(root, name) if landed is None else landed.base)
+    if not files.exists(path):
+        return ""
     listed, found = files.listFiles(path, True), []
     while listed.hasNext():
         file = listed.next()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from carelake.sources.storage import _hadoop_path
 
 _VERSION_PREFIX = "v-"
+#: Rows that a task writes into partition folders, about.
+ROWS_PER_TASK = 1_000_000
 
 
 def _new_version_name() -> str:
@@ -67,15 +70,24 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 def cluster_rows(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
     """Group rows by their output partition and sort each task's rows by ``cluster_by``.
 
-    The ``rebalance`` hint hash-distributes on the partition columns and lets
-    adaptive execution split a hot partition value (one date holding a third
-    of the rows) over several tasks and merge small ones, without the extra
-    pass over the input that range partitioning needs for its sample. Each
-    partition folder gets few files, sorted inside for tight row-group
-    statistics. Without partition columns the rows are rebalanced evenly.
+    Every partition folder gets few files, sorted inside for tight row-group statistics. The rows per
+    partition value are counted first, which reads only the partition columns. The number of tasks follows
+    from it, and a value with more than ``ROWS_PER_TASK`` rows (one date holding a third of
+    them) is split over several tasks by the first ``cluster_by`` column. Without partition columns the rows are rebalanced evenly.
     """
     keys = [*partition_by, *cluster_by]
-    return df.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
+    if not partition_by:
+        return df.hint("rebalance").sortWithinPartitions(*keys)
+    counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
+    total, most = counts.agg(F.sum("_rows"), F.max("_rows")).first()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-(total or 0) // ROWS_PER_TASK))
+    if (most or 0) <= ROWS_PER_TASK or not cluster_by:
+        return df.repartition(tasks, *partition_by).sortWithinPartitions(*keys)
+    # At most one busy value per ROWS_PER_TASK rows, so their list is small.
+    busy = counts.where(F.col("_rows") > ROWS_PER_TASK).select(*(F.col(c).alias(f"_{c}") for c in partition_by), F.ceil(F.col("_rows") / ROWS_PER_TASK).alias("_parts"))
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by))
+    part = F.pmod(F.xxhash64(cluster_by[0]), F.coalesce(busy["_parts"], F.lit(1)))
+    return df.join(F.broadcast(busy), same, "left").repartition(tasks, *partition_by, part).select(*(df[c] for c in df.columns)).sortWithinPartitions(*keys)
 
 
 def write_clustered(
