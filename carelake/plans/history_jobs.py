@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import history
+from carelake.sources.keyed import KeyedTable
 from carelake.sources.raw import raw_version, read_raw
 from carelake.sources.releases import StoredTable, Warehouse
 from carelake.sources.sinks import read_current, write_table
@@ -49,14 +50,21 @@ def load_patient_changes(spark: SparkSession, path: str, arrived: DataFrame) ->
         write_table(merged, path)
 
 
+def merge_patient_changes(table: KeyedTable, arrived: DataFrame) -> int:
+    """Like ``load_patient_changes``, but rewrite only the buckets of changed patients; return their number."""
+    new = history.incremental_rows(arrived, table.read())
+    history.upsert(table.read(), new)  # refuses other columns also when nothing is new
+    return table.change(new, history.upsert)
+
+
 def incremental_patient_load_job(spark: SparkSession, root: str, cutoff: dt.datetime = EARLIER_LOAD_CUTOFF) -> DataFrame:
     """Start a patient table and load its changes twice: those received before ``cutoff``, then all."""
-    path = lasting_folder(spark, "patients_incremental", root)
-    write_table(history.with_updated_date(read_raw(spark, root, "patients")), path)
+    table = KeyedTable(spark, lasting_folder(spark, "patients_by_key", root), "patient_id")
+    table.create(history.with_updated_date(read_raw(spark, root, "patients")))
     updates = read_raw(spark, root, "patient_updates")
-    load_patient_changes(spark, path, updates.where(F.col("received_at") < F.lit(cutoff)))
-    load_patient_changes(spark, path, updates)
-    return read_current(spark, path)
+    merge_patient_changes(table, updates.where(F.col("received_at") < F.lit(cutoff)))
+    merge_patient_changes(table, updates)
+    return table.read()
 
 
 def update_patient_history(spark: SparkSession, folder: str, changes: DataFrame, made_from: str = "") -> DataFrame:

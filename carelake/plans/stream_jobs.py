@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carelake.operators import history, staging
 from carelake.plans.inputs import Clock
 from carelake.schemas import LAB_RESULTS, PATIENT_UPDATES, PATIENTS, VISITS
+from carelake.sources.keyed import KeyedTable
 from carelake.sources.raw import read_raw, table_path
 from carelake.sources.sinks import read_current
 from carelake.sources.storage import lasting_folder
@@ -57,7 +58,6 @@ def stream_patient_upserts_job(spark: SparkSession, root: str) -> DataFrame:
     initial = history.with_updated_date(read_raw(spark, root, "patients")).withColumn(
         "change_seq", F.lit(None).cast("bigint")
     )
-    refresh.apply_change_stream(
-        spark, table_path(root, "patient_updates"), PATIENT_UPDATES, initial, f"{base}/table", f"{base}/checkpoint"
-    )
-    return read_current(spark, f"{base}/table").drop("change_seq")
+    table = KeyedTable(spark, f"{base}/by_key", "patient_id")
+    refresh.apply_change_stream(spark, table_path(root, "patient_updates"), PATIENT_UPDATES, initial, table, f"{base}/by_key_checkpoint")
+    return table.read().drop("change_seq")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from carelake.operators.history import latest_per_key
 from carelake.operators.staging import stg_visits
+from carelake.sources.keyed import KeyedTable
 from carelake.sources.sinks import latest_version, read_current, write_table
 from carelake.sources.storage import is_directory
 
@@ -158,7 +159,7 @@ def apply_change_stream(
     source: str,
     schema: T.StructType,
     initial: DataFrame,
-    table: str,
+    table: str | KeyedTable,
     checkpoint: str,
     key: str = "patient_id",
     max_files_per_trigger: int | None = None,
@@ -171,15 +172,21 @@ def apply_change_stream(
     ``merge_latest`` and stores the result as a new version; each version is
     read from files, so lineage never grows across batches. A batch replayed
     after a failure merges into its own earlier output, which the idempotent
-    merge leaves unchanged.
+    merge leaves unchanged. Of a ``KeyedTable`` only the buckets with changed keys are
+    read and written.
     """
-    if latest_version(spark, table) is None:
+    columns, keyed = initial.columns, isinstance(table, KeyedTable)
+    if keyed and not table.exists():
+        table.create(initial)
+    elif not keyed and latest_version(spark, table) is None:
         write_table(initial, table)
-    columns = initial.columns
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = read_current(spark, table).select(*columns)
-        write_table(merge_latest(current, batch.select(*columns), key), table)
+        changes = batch.select(*columns)
+        if keyed:
+            table.change(changes, lambda rows, changes: merge_latest(rows, changes, key))
+        else:
+            write_table(merge_latest(read_current(spark, table).select(*columns), changes, key), table)
 
     query = (
         file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)

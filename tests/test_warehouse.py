@@ -9,10 +9,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators import marts, staging
+from carelake.operators import history, marts, staging
 from carelake.plans import erasure_jobs, history_jobs, incremental, model_jobs, nightly
 from carelake.plans.ingest import ExtractRefused, ingest_extracts, load_extracts
 from carelake.plans.inputs import Clock
+from carelake.sources.keyed import KeyedTable
 from carelake.sources.raw import read_raw
 from carelake.sources.releases import StoredTable, Warehouse
 from carelake.sources.sinks import write_table
@@ -177,3 +178,19 @@ def test_erased_patients_are_nowhere(spark, data_root, tmp_path):
         assert "patient_id" not in rows.columns or rows.where(F.col("patient_id").isin(ids)).isEmpty()
     again = erasure_jobs.erase_patients(spark, f"{target}/raw", asked, str(tmp_path / "again"), Clock())
     assert {r.rows_erased for r in again.collect()} == {0}
+
+
+def test_ten_changed_patients_rewrite_ten_buckets_at_most(spark, data_root, tmp_path):
+    patients = history.with_updated_date(read_raw(spark, f"{data_root}/sf0.01", "patients"))
+    updates = read_raw(spark, f"{data_root}/sf0.01", "patient_updates").where("patient_id is not null")
+    few = updates.join(updates.select("patient_id").distinct().orderBy("patient_id").limit(10), "patient_id", "left_semi")
+    table = KeyedTable(spark, str(tmp_path / "patients"), "patient_id")
+    table.create(patients)
+    files = set(table.read().inputFiles())
+    assert 1 <= history_jobs.merge_patient_changes(table, few) <= 10
+    assert len(files - set(table.read().inputFiles())) <= 10
+    assert_frames_close(table.read(), history.upsert(patients, few))
+    now = table.read().inputFiles()
+    assert history_jobs.merge_patient_changes(table, few) == 0 and table.read().inputFiles() == now
+    with pytest.raises(ValueError):
+        history_jobs.merge_patient_changes(table, few.drop("city"))
