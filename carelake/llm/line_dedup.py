@@ -150,7 +150,8 @@ def mark_repeated_lines(docs: DataFrame, text_column: str = "text", min_document
     lines = texts.select("_text_key", F.posexplode("lines").alias("at", "line")).where("line is not null")
     found = _occurrences(lines, stored(index.repeated(), "repeated_lines"))
     dropped = found.groupBy("_text_key").agg(F.sort_array(F.collect_list("at")).alias("_dropped"))
-    marked = docs.withColumn("_text_key", F.md5(text)).join(dropped, "_text_key", "left")
+    # Read back from a table, so that Spark can split the rows of a text with very many copies over tasks.
+    marked = docs.withColumn("_text_key", F.md5(text)).join(stored(dropped, "dropped_lines"), "_text_key", "left")
     kept = F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(_without(_lines(text), F.col("_dropped")), "\n"))
     n_dropped = F.coalesce(F.array_size("_dropped"), F.lit(0))
     return marked.select(*docs.columns, F.size(_lines(text)).cast("bigint").alias("n_lines"), n_dropped.cast("bigint").alias("n_dropped"), kept.alias("kept_text"))
