@@ -7,7 +7,7 @@ partial (map-side) aggregation collapses hot keys before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake import functions as R
@@ -99,21 +99,28 @@ def patient_summary(patients: DataFrame, visits: DataFrame, labs: DataFrame) ->
     )
 
 
+def department_visit_sums() -> dict[str, Column]:
+    """The volumes and money sums of a group of visits that can be added up over groups."""
+    return {
+        "total_visits": F.count(F.lit(1)),
+        "total_revenue": F.sum("visit_cost"),
+        "total_insurance_payments": F.sum("insurance_coverage"),
+        "total_patient_payments": F.sum("patient_payment"),
+        "emergency_visits": F.count_if(F.col("visit_type") == "Emergency"),
+        "followup_visits": F.count_if(F.col("follow_up_required")),
+        "completed_visits": F.count_if(F.col("visit_status") == "Completed"),
+        "cancelled_visits": F.count_if(F.col("visit_status") == "Cancelled"),
+    }
+
+
 def department_visit_rollup(visits: DataFrame) -> DataFrame:
     """Per department (NULL is a group): volumes, distinct patients and doctors,
     mean duration, money sums and status counts."""
     return visits.groupBy("department").agg(
-        F.count(F.lit(1)).alias("total_visits"),
+        *(value.alias(name) for name, value in department_visit_sums().items()),
         F.count_distinct("patient_id").alias("unique_patients"),
         F.count_distinct("doctor_name").alias("unique_doctors"),
         F.avg("duration_minutes").alias("avg_visit_duration"),
-        F.sum("visit_cost").alias("total_revenue"),
-        F.sum("insurance_coverage").alias("total_insurance_payments"),
-        F.sum("patient_payment").alias("total_patient_payments"),
-        F.count_if(F.col("visit_type") == "Emergency").alias("emergency_visits"),
-        F.count_if(F.col("follow_up_required")).alias("followup_visits"),
-        F.count_if(F.col("visit_status") == "Completed").alias("completed_visits"),
-        F.count_if(F.col("visit_status") == "Cancelled").alias("cancelled_visits"),
     )
 
 
@@ -158,21 +165,22 @@ def visit_lab_facts(visits: DataFrame, labs: DataFrame, extra_keys: tuple | list
     )
 
 
-def department_lab_rollup(visits: DataFrame, labs: DataFrame) -> DataFrame:
-    """Per department over visits joined to labs on ``visit_id``: lab tests,
-    abnormal tests, distinct test types and the mean numeric result."""
-    return (
-        visit_lab_facts(visits, labs)
-        .groupBy("department")
-        .agg(
-            F.sum("lab_tests").alias("total_lab_tests"),
-            F.sum("abnormal").alias("abnormal_tests"),
-            F.count_distinct("test_type").alias("unique_test_types"),
-            (F.sum("numeric_sum") / F.sum("numeric_count")).alias("avg_numeric_result"),
-        )
+def lab_rollup(facts: DataFrame) -> DataFrame:
+    """Per department over lab facts by test type: lab tests, abnormal tests,
+    distinct test types and the mean numeric result."""
+    return facts.groupBy("department").agg(
+        F.sum("lab_tests").alias("total_lab_tests"),
+        F.sum("abnormal").alias("abnormal_tests"),
+        F.count_distinct("test_type").alias("unique_test_types"),
+        (F.sum("numeric_sum") / F.sum("numeric_count")).alias("avg_numeric_result"),
     )
 
 
+def department_lab_rollup(visits: DataFrame, labs: DataFrame) -> DataFrame:
+    """The lab figures of each department over visits joined to labs on ``visit_id``."""
+    return lab_rollup(visit_lab_facts(visits, labs))
+
+
 def department_metrics(visits: DataFrame, labs: DataFrame, run_ts) -> DataFrame:
     """One row per department value of the staged visits (NULL is one row).
 
@@ -180,8 +188,11 @@ def department_metrics(visits: DataFrame, labs: DataFrame, run_ts) -> DataFrame:
     department never matches the lab rollup and so gets 0 tests. Rates are
     rounded to 2 places; the categories read the unrounded figures.
     """
-    dv = department_visit_rollup(visits)
-    dl = department_lab_rollup(visits, labs)
+    return department_mart(department_visit_rollup(visits), department_lab_rollup(visits, labs), run_ts)
+
+
+def department_mart(dv: DataFrame, dl: DataFrame, run_ts) -> DataFrame:
+    """The department mart from the visit and lab figures of each department."""
     zero = F.lit(0).cast("bigint")
     total = F.col("total_visits")
     return dv.join(dl, "department", "left").select(

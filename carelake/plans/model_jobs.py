@@ -6,7 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import marts, reports
+from carelake.operators import daily_parts, marts, reports
+from carelake.plans.incremental import department_metrics_of
 from carelake.plans.inputs import Clock, staged_labs, staged_patients, staged_visits
 from carelake.plans.staging_jobs import store_staged
 from carelake.sources.raw import raw_version, read_raw
@@ -88,3 +89,19 @@ def department_metrics_in_range_job(
     return department_metrics_in_range(
         spark, path, staged_labs(spark, root, clock), start, end, clock.run_ts, visit_schema=visits.schema
     )
+
+
+def department_metrics_from_daily_parts_job(
+    spark: SparkSession, root: str, clock: Clock = Clock(), start="2024-01-01", end="2024-06-30"
+) -> DataFrame:
+    """The same mart as ``department_metrics_in_range_job``, put together from daily partial results.
+
+    The parts are stored once and again whenever the raw visits or lab results have changed; any
+    other range is answered from them without reading a visit.
+    """
+    warehouse = Warehouse(spark, lasting_folder(spark, "department_parts", root))
+    version = " ".join(raw_version(spark, root, name) for name in ("visits", "lab_results"))
+    if any(table.made_from != version for table in warehouse.tables().values()) or not warehouse.tables():
+        parts = daily_parts.department_parts(staged_visits(spark, root, clock), staged_labs(spark, root, clock))
+        warehouse.release({name: StoredTable(write_table(part, f"{warehouse.folder}/{name}"), ("",), part.schema, version) for name, part in parts.items()})
+    return department_metrics_of(warehouse, clock.run_ts, start, end)

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators import history, marts, staging
+from carelake.operators import daily_parts, history, marts, staging
 from carelake.plans import erasure_jobs, history_jobs, incremental, model_jobs, nightly
 from carelake.plans.ingest import ExtractRefused, ingest_extracts, load_extracts
 from carelake.plans.inputs import Clock
@@ -80,6 +80,25 @@ def test_a_result_ages_without_being_written_again(spark, raw, tmp_path):
     assert_frames_close(incremental.staged_labs_as_of(Warehouse(spark, folder), later), wanted)
 
 
+def test_daily_parts_give_the_mart_of_any_range(spark, raw, data_root, tmp_path):
+    clock, folder = Clock(), str(tmp_path / "warehouse")
+    incremental.refresh_warehouse(spark, raw, folder, clock)
+    odd = {name: read_raw(spark, f"{data_root}/odd", name) for name in TABLES}
+
+    def staged(tables):
+        return staging.stg_visits(tables["visits"], clock.run_ts), staging.stg_lab_results(tables["lab_results"], clock.as_of, clock.run_ts)
+
+    def whole(tables, start, end):
+        visits, labs = staged(tables)
+        return marts.department_metrics(visits.where(F.col("visit_date").between(start or dt.date(1900, 1, 1), end or dt.date(2100, 1, 1))), labs, clock.run_ts)
+
+    for start, end in ((dt.date(2024, 12, 12), dt.date(2024, 12, 20)), (dt.date(2024, 12, 15), None), (None, dt.date(2024, 12, 15)), (dt.date(2030, 1, 1), None)):
+        assert_frames_close(incremental.department_metrics_of(Warehouse(spark, folder), clock.run_ts, start, end), whole(raw, start, end))
+    parts = daily_parts.department_parts(*staged(odd))
+    for start, end in ((None, None), (dt.date(2024, 3, 1), dt.date(2024, 9, 30))):
+        assert_frames_close(daily_parts.department_metrics_between(parts, clock.run_ts, start, end), whole(odd, start, end))
+
+
 def write_csv(rows, path, files=1):
     rows.repartition(files).write.csv(str(path), header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return str(path)
