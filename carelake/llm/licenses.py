@@ -3,7 +3,8 @@
 The index holds, for each licence notice, its words that the fewest notices share,
 with their positions. A text that has such words is lined up with the notice: words
 that belong together agree on where the notice would begin. A place where enough of
-them agree is a licence if the notice's key phrases stand there as well.
+them agree is a licence if the notice's key phrases stand there as well. Where the
+phrase of one notice begins another's, as in "CC BY-NC" and "CC BY-NC-SA", the longer counts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,19 @@ class Notice:
     phrases: tuple[str, ...]
 
 
+#: Clauses that a Creative Commons licence may add to attribution, short and written out.
+CLAUSES = {
+    "nc": "noncommercial",
+    "sa": "sharealike",
+    "nd": "noderivatives",
+    "nc sa": "noncommercial sharealike",
+    "nc nd": "noncommercial noderivatives",
+}
+#: How SPDX identifiers begin, and the licence they stand for.
+IDENTIFIERS = {
+    "mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "bsd": "bsd", "mpl": "mpl", "isc": "isc",
+    "unlicense": "unlicense", "bsl": "boost", "epl": "epl", "cc0": "cc0", "cc by": "cc-by",
+} | {f"cc by {clauses}": f"cc by {clauses}".replace(" ", "-") for clauses in CLAUSES}
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("permission is hereby granted", "free of charge")),
     Notice("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", ("apache license",)),
@@ -38,12 +52,7 @@ NOTICES = (
     Notice("gpl", "this work is licensed under the gnu general public license version 3", ("gnu general public license",)),
     Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", ("redistribute it", "gnu general public license")),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ("redistribution and use", "source and binary forms")),
-    Notice("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
-    Notice("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
-    Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ("creative commons attribution noncommercial",)),
     Notice("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
-    Notice("cc-by-sa", "creative commons attribution sharealike 4 0 international license", ("creative commons attribution sharealike",)),
-    Notice("cc-by-nd", "creative commons attribution noderivatives 4 0 international license", ("creative commons attribution noderivatives",)),
     Notice("cc-by", "creative commons attribution 4 0 international license", ("creative commons attribution 4 0",)),
     Notice("cc-by", "creative commons attribution 3 0 unported license", ("creative commons attribution 3 0",)),
     Notice("cc-by", "licensed under cc by 4 0", ("cc by 4 0",)),
@@ -53,6 +62,10 @@ NOTICES = (
     Notice("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
     Notice("boost", "distributed under the boost software license version 1 0", ("boost software license",)),
     Notice("epl", "made available under the terms of the eclipse public license 2 0", ("eclipse public license",)),
+    Notice("apache", "apache 2 0 license", ("apache 2 0",)),
+    *(Notice(f"cc by {short}".replace(" ", "-"), f"licensed under cc by {short} 4 0", (f"cc by {short}",)) for short in CLAUSES),
+    *(Notice(f"cc by {short}".replace(" ", "-"), f"creative commons attribution {long} 4 0 international license", (f"creative commons attribution {long}",)) for short, long in CLAUSES.items()),
+    *(Notice(label, f"spdx license identifier {name}", (f"spdx license identifier {name}",)) for name, label in IDENTIFIERS.items()),
 )
 #: Names of licences; a text that has one has the licence.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -78,12 +91,14 @@ def _finder(text_column: str, notices: tuple[Notice, ...], names: Mapping[str, s
         named = {tuple(name.encode().split()): label for name, label in names.items()}
         lengths = {size: np.sort(np.concatenate([_whole(words) for words in named if len(words) == size])) for size in {len(w) for w in named}}
 
-        def has(words: Words, begin: int, end: int, phrase: str) -> bool:
-            return f" {phrase} ".encode() in b" " + b" ".join(words.word(i) for i in range(begin, end)) + b" "
+        def place_of(words: Words, begin: int, end: int, phrase: str) -> int | None:
+            """The word with which a phrase begins between two words."""
+            before, found, _ = (b" " + b" ".join(words.word(i) for i in range(begin, end)) + b" ").partition(f" {phrase} ".encode())
+            return begin + before.count(b" ") if found else None
 
         def notices_in(words: Words, first: int, last: int, at: np.ndarray) -> dict[str, float]:
             """Labels of the notices in a text whose words ``at`` are in the index."""
-            agreeing, found = defaultdict(set), {}
+            agreeing, places_of, found = defaultdict(set), defaultdict(list), {}
             for place in at.tolist():
                 for notice, position in places.get(word := words.word(place), ()):
                     agreeing[notice, place - position].add(word)
@@ -91,8 +106,16 @@ def _finder(text_column: str, notices: tuple[Notice, ...], names: Mapping[str, s
                 share = len(seen) / expected[notice]
                 if share >= least_agreeing:
                     end = min(last, begin + len(notices[notice].text.split()))
-                    if all(has(words, max(first, begin), end, phrase) for phrase in notices[notice].phrases):
-                        found[notices[notice].label] = max(share, found.get(notices[notice].label, 0))
+                    at_phrases = [place_of(words, max(first, begin), end, phrase) for phrase in notices[notice].phrases]
+                    if None not in at_phrases:
+                        first_phrase = "".join(notices[notice].phrases[:1])
+                        places_of[(at_phrases or [begin])[0]].append((len(first_phrase), notices[notice].label, share))
+            for here in places_of.values():
+                # Of notices that begin alike, the one that says most is meant.
+                longest = max(length for length, _, _ in here)
+                for length, label, share in here:
+                    if length == longest:
+                        found[label] = max(share, found.get(label, 0))
             return found
 
         def work(part: pa.RecordBatch) -> list[pa.Array]:

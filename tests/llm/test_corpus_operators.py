@@ -298,6 +298,17 @@ def test_usual_wording_of_each_licence(spark):
         cc.format(" 3.0 Unported"): "cc-by",
         "Licensed under CC BY 4.0.": "cc-by",
         "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "Licensed under CC BY-NC-ND 3.0.": "cc-by-nc-nd",
+        cc.format("-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc-sa",
+        cc.format("-NonCommercial-NoDerivatives 4.0 International"): "cc-by-nc-nd",
+        cc.format("-NonCommercial-ShareAlike 3.0 Unported"): "cc-by-nc-sa",
+        "Photos: CC BY-NC 4.0, licensed under CC BY-NC 4.0. Texts are licensed under CC BY-NC-SA 4.0.": "cc-by-nc,cc-by-nc-sa",
+        "Use it under the MIT license or Apache 2.0.": "apache,mit",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: GPL-2.0-only": "gpl",
+        "# SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by-nc-sa",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": "cc0",
         "Released under CC0 1.0 Universal.": "cc0",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
