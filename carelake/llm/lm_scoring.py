@@ -1,7 +1,7 @@
 """Score documents by how much better a model of wanted text predicts them.
 
 Two word-pair models of the same form are counted, one over the wanted documents and
-one over the whole corpus, with one vocabulary. The score of a document is the mean
+one over the whole corpus, with one vocabulary: the words of the corpus. The score of a document is the mean
 difference of the losses of its words, positive if the wanted kind fits it better than
 the corpus does. A document's own counts are left out when it is scored; otherwise the
 models would know it by heart.
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import corpus_table, runs
-from carelake.llm.words import SPACED, Words, slices, windows
+from carelake.llm.words import SPACED, Words, mix, slices, windows
 
 #: Text in a block.
 BLOCK_BYTES = 8 << 20
@@ -32,8 +32,30 @@ BLOCK_BYTES = 8 << 20
 PIECE_BLOCKS = 4
 #: Weight of the pair counts against the word counts.
 PAIR_WEIGHT = 0.6
-#: Size of the vocabulary that both models assume, for words they have not seen.
-VOCABULARY = 1 << 20
+#: Hashes from which the size of the vocabulary is told; with more words than that, within about one percent.
+LEAST_HASHES = 1 << 14
+
+
+def count_vocabulary(texts: DataFrame) -> int:
+    """How many different words the column ``text`` has.
+
+    Hashes are spread evenly, so the place of the smallest ones tells how many there are. A table with fewer
+    than ``LEAST_HASHES`` words is counted exactly. Tasks send no more than that many numbers each.
+    """
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.zeros(0, np.uint64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = mix(Words(part.column("text"), SPACED, lower=True).hashes()) >> np.uint64(1)
+                if len(least) == LEAST_HASHES:
+                    found = found[found < least[-1]]
+                least = np.unique(np.concatenate([least, found]))[:LEAST_HASHES]
+        yield pa.record_batch({"hash": pa.array(least.view(np.int64))})
+
+    least = texts.select("text").mapInArrow(smallest, "hash bigint").distinct().orderBy("hash").limit(LEAST_HASHES)
+    count, last = least.agg(F.count("*"), F.max("hash")).first()
+    return count if count < LEAST_HASHES else round((count - 1) / last * 2**63)
 
 
 class Block:
@@ -71,8 +93,8 @@ class Block:
 
         return repeats(self.words, text), repeats(self.pairs, text[self.begin])
 
-    def losses(self, totals: np.ndarray, own: tuple[np.ndarray, np.ndarray], counted: np.ndarray) -> np.ndarray:
-        """Mean loss of the words of each text by a model with these totals.
+    def losses(self, totals: np.ndarray, own: tuple[np.ndarray, np.ndarray], counted: np.ndarray, vocabulary: int) -> np.ndarray:
+        """Mean loss of the words of each text by a model with these totals and a ``vocabulary`` of this size.
 
         Texts that are ``counted`` in the totals are scored as if they were not.
         """
@@ -80,7 +102,7 @@ class Block:
         every = np.repeat(totals[0] - self.counts * counted, self.counts)
         seen = totals[1:][self.words] - own[0] * in_totals
         pairs = totals[1:][self.pairs] - own[1] * in_totals[self.begin]
-        chance = (seen + 1) / (every + VOCABULARY)
+        chance = (seen + 1) / (every + vocabulary)
         after = np.minimum(pairs / np.maximum(seen[self.begin], 1), 1.0)
         chance[self.begin + 1] = PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * chance[self.begin + 1]
         sums = np.concatenate([[0], np.cumsum(-np.log(chance))])[np.concatenate([[0], np.cumsum(self.counts)])]
@@ -140,21 +162,25 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(vocabulary: int):
     """Score the texts of each block with the totals that precede them."""
-    for rows in runs(batches, "block"):
-        answers = len(rows) - rows.column("piece").null_count
-        texts, chosen = _texts(rows.slice(answers))
-        block = Block(texts)
-        own = block.own()
-        totals = _unpacked(rows.column("totals").slice(0, answers))
-        counted = (np.ones(len(texts), bool), chosen)
-        corpus, wanted = (block.losses(kind, own, part) for kind, part in zip(totals, counted, strict=True))
-        none = block.counts == 0
-        yield pa.record_batch({
-            "id": texts.column("id"), "n_words": pa.array(block.counts), "wanted_loss": pa.array(wanted, mask=none),
-            "corpus_loss": pa.array(corpus, mask=none), "score": pa.array(np.where(none, 0.0, corpus - wanted)),
-        })
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, "block"):
+            answers = len(rows) - rows.column("piece").null_count
+            texts, chosen = _texts(rows.slice(answers))
+            block = Block(texts)
+            own = block.own()
+            totals = _unpacked(rows.column("totals").slice(0, answers))
+            counted = (np.ones(len(texts), bool), chosen)
+            corpus, wanted = (block.losses(kind, own, part, vocabulary) for kind, part in zip(totals, counted, strict=True))
+            none = block.counts == 0
+            yield pa.record_batch({
+                "id": texts.column("id"), "n_words": pa.array(block.counts), "wanted_loss": pa.array(wanted, mask=none),
+                "corpus_loss": pa.array(corpus, mask=none), "score": pa.array(np.where(none, 0.0, corpus - wanted)),
+            })
+
+    return work
 
 
 def _dealt(df: DataFrame, key: str, *order: Column) -> DataFrame:
@@ -184,7 +210,7 @@ def score_likeness(docs: DataFrame, wanted: DataFrame, id_column: str = "doc_id"
     counts = _dealt(marked, "block").mapInArrow(_send_counts(blocks // PIECE_BLOCKS + 1), "block bigint, piece bigint, hashes binary, counts binary")
     totals = _dealt(counts, "piece").mapInArrow(_add_up, "block bigint, piece bigint, totals binary")
     both = marked.unionByName(totals, allowMissingColumns=True)
-    return _dealt(both, "block", F.col("piece").asc_nulls_last()).mapInArrow(_score, f"id {kind}, n_words bigint, wanted_loss double, corpus_loss double, score double").withColumnRenamed("id", id_column)
+    return _dealt(both, "block", F.col("piece").asc_nulls_last()).mapInArrow(_score(count_vocabulary(docs)), f"id {kind}, n_words bigint, wanted_loss double, corpus_loss double, score double").withColumnRenamed("id", id_column)
 
 
 def document_likeness(spark: SparkSession, root: str) -> DataFrame:

@@ -344,7 +344,7 @@ def test_likeness_equals_plain_counts_over_many_blocks(spark, docs, monkeypatch)
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 5000)
     rows = {r.doc_id: SPACED.findall(lower(r.text)) for r in docs.where("doc_id is not null").dropDuplicates(["doc_id"]).collect()}
     unique = spark.createDataFrame([(i, " ".join(text)) for i, text in rows.items()], "doc_id bigint, text string")
-    wanted = {i for i in rows if i % 3 == 0}
+    wanted, vocabulary = {i for i in rows if i % 3 == 0}, len({word for text in rows.values() for word in text})
     found = lm_scoring.score_likeness(unique, spark.createDataFrame([(i,) for i in [*wanted, *wanted, 10**9]], "doc_id bigint")).collect()
     assert len(found) == len(rows)
 
@@ -353,7 +353,7 @@ def test_likeness_equals_plain_counts_over_many_blocks(spark, docs, monkeypatch)
         single, pairs = Counter(w for t in others for w in t), Counter(p for t in others for p in itertools.pairwise(t))
         total = 0
         for i, word in enumerate(text):
-            chance = (single[word] + 1) / (sum(single.values()) + lm_scoring.VOCABULARY)
+            chance = (single[word] + 1) / (sum(single.values()) + vocabulary)
             if i:
                 chance = 0.6 * min(1, pairs[text[i - 1], word] / max(single[text[i - 1]], 1)) + 0.4 * chance
             total -= math.log(chance)
@@ -368,6 +368,12 @@ def test_likeness_equals_plain_counts_over_many_blocks(spark, docs, monkeypatch)
             assert (row.n_words, row.corpus_loss, row.wanted_loss, row.score) == (0, None, None, 0)
 
 
+def test_size_of_the_vocabulary(spark):
+    numbered = spark.range(0, 300_000, numPartitions=3).selectExpr("concat_ws(' ', 'Same', id, id % 1000) as text")
+    assert lm_scoring.count_vocabulary(numbered.where("id < 5000")) == 5001
+    assert lm_scoring.count_vocabulary(numbered) == pytest.approx(300_001, rel=0.04)
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.where("false"), spark.createDataFrame([], "item_id bigint, text string")
     assert ngram_join.similar_documents(none).count() == 0
