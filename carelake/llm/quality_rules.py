@@ -143,20 +143,23 @@ def judge_quality(
     return add_text_columns(docs, text_column, COLUMNS, _rules(text_column, bands, chunk_bytes, chunk_bands, most_odd, learned), keep_text)
 
 
-def learn_limits(docs: DataFrame, labels: DataFrame, kept_share: float = 0.995, most_rows: int = 20_000) -> list[Band]:
+def learn_limits(docs: DataFrame, labels: DataFrame, kept_share: float = 0.995) -> list[Band]:
     """Upper limits of compression by length, under which ``kept_share`` of the texts labelled good (quality 1) stay.
 
-    At most ``most_rows`` labels, chosen by a hash of the id, are looked at. Lengths
-    with fewer than ``LEAST_EXAMPLES`` good texts, and texts in scripts with more bytes per character, get no limit.
+    Every good text is measured. The ratios are counted in steps of a thousandth, so the counts
+    stay few however many texts there are. Lengths with fewer than ``LEAST_EXAMPLES`` good texts, and
+    texts in scripts with more bytes per character, get no limit.
     """
-    chosen = labels.where("quality = 1 and doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(most_rows)
     text = F.col("text")
-    texts = docs.where(F.octet_length(text) <= BYTES_PER_CHARACTER * F.length(text)).join(F.broadcast(chosen), "doc_id", "left_semi")
-    measured = judge_quality(texts.select("text", F.octet_length(text).alias("size")), keep_text=False).where("kept").select("size", "compression").toPandas()
-    sizes, ratios, limits = measured["size"].to_numpy(), measured["compression"].to_numpy(), []
-    for size, following in zip(LEARNED_SIZES, (*LEARNED_SIZES[1:], np.inf), strict=True):
-        alike = ratios[(sizes >= size) & (sizes < following)]
-        limits.append(Band(size, 0.0, float(np.quantile(alike, kept_share)) if len(alike) >= LEAST_EXAMPLES else np.inf))
+    texts = docs.where(F.octet_length(text) <= BYTES_PER_CHARACTER * F.length(text)).join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    measured = judge_quality(texts.select("text", F.octet_length(text).alias("size")), keep_text=False).where("kept")
+    length = sum((F.col("size") >= size).cast("int") for size in LEARNED_SIZES) - 1
+    counts = measured.groupBy(length.alias("length"), F.ceil(F.col("compression") * 1000).alias("thousandths")).count().toPandas().sort_values("thousandths")
+    limits = []
+    for i, size in enumerate(LEARNED_SIZES):
+        alike = counts[counts["length"] == i]
+        upto, known = alike["count"].cumsum().to_numpy(), alike["count"].sum()
+        limits.append(Band(size, 0.0, float(alike["thousandths"].iloc[np.searchsorted(upto, kept_share * known)]) / 1000 if known >= LEAST_EXAMPLES else np.inf))
     return limits
 
 

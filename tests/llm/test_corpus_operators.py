@@ -447,3 +447,15 @@ def test_limits_learned_from_good_texts(spark, data_root):
     judged = judged.where("not base_failed and octet_length(text) >= 1000").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
     kept = {r.quality: r.kept for r in judged.collect()}
     assert kept[1] >= 0.98 and kept[0] < 0.3
+
+
+def test_limits_are_learned_from_every_good_text(spark):
+    """Of 25,000 labels only those that come last in the order of hashed ids have a text. The texts are random words, made up here."""
+    labels = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    last = [r.doc_id for r in labels.orderBy(F.xxhash64("doc_id").desc()).limit(150).collect()]
+    letters = random.Random(5)
+    texts = [(i, " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60))) for i in last]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    limits = {band.size: band.most for band in quality_rules.learn_limits(docs, labels)}
+    ratios = sorted(r.compression for r in quality_rules.judge_quality(docs).collect())
+    assert ratios[-2] <= limits[300] <= ratios[-1] + 0.001 and limits[600] == float("inf")
