@@ -4,39 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _has(rows: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the row's ``key`` is among the distinct ``ids``."""
-    return rows.join(ids.select(key, F.lit(True).alias(flag)), key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+#: Erased ids up to this number are sent to every task, so that the tables needn't be shuffled to find them.
+SENT_IDS = 2_000_000
 
 
 def _ids(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).select(key).distinct()
 
 
-def mark_erased(tables: Mapping[str, DataFrame], patients: DataFrame) -> dict[str, DataFrame]:
-    """Add the column ``erased`` to every table: whether a row is about one of the ``patients`` (a column ``patient_id``).
+def remaining_rows(tables: Mapping[str, DataFrame], patients: DataFrame) -> dict[str, DataFrame]:
+    """The rows of every table that are not about one of the ``patients`` (a column ``patient_id``).
 
     Rows with a patient count by it alone. Rows without one, and tables without that column, belong to
     the visit or lab result they name if that is erased. ``tables`` must include visits and lab_results.
     """
     listed = _ids(patients, "patient_id")
-    nobody, visit = F.lit(False), F.col("_visit")
-    visits = _ids(_has(tables["visits"], "patient_id", listed, "_patient").where("_patient"), "visit_id")
-    labs = _has(_has(tables["lab_results"], "patient_id", listed, "_patient"), "visit_id", visits, "_visit")
-    results = _ids(labs.where(F.col("_patient") | (F.col("patient_id").isNull() & visit)), "lab_result_id")
-
-    marked = {}
+    if listed.count() <= SENT_IDS:
+        listed = F.broadcast(listed)
+    unnamed = F.col("patient_id").isNull()
+    visits, labs = tables["visits"], tables["lab_results"]
+    erased = {"visit_id": _ids(visits.join(listed, "patient_id", "left_semi"), "visit_id")}
+    of_visits = labs.where(unnamed).join(erased["visit_id"], "visit_id", "left_semi")
+    erased["lab_result_id"] = _ids(labs.join(listed, "patient_id", "left_semi").select("lab_result_id").unionByName(of_visits.select("lab_result_id")), "lab_result_id")
+
+    def unrelated(rows: DataFrame) -> DataFrame:
+        for key, ids in erased.items():
+            if key in rows.columns:
+                rows = rows.join(ids, key, "left_anti")
+        return rows
+
+    rest = {}
     for name, rows in tables.items():
-        columns, found = rows.columns, rows
-        named, related = nobody, nobody
-        for key, ids, flag in (("patient_id", listed, "_patient"), ("visit_id", visits, "_visit"), ("lab_result_id", results, "_result")):
-            if key in columns:
-                found = _has(found, key, ids, flag)
-                named, related = (F.col(flag), related) if key == "patient_id" else (named, related | F.col(flag))
-        unnamed: Column = F.col("patient_id").isNull() if "patient_id" in columns else F.lit(True)
-        marked[name] = found.select(*columns, (named | (unnamed & related)).alias("erased"))
-    return marked
+        if "patient_id" in rows.columns:
+            # Most rows name their patient and need no look at visits and lab results.
+            kept = rows.where(~unnamed).join(listed, "patient_id", "left_anti").select(rows.columns).unionByName(unrelated(rows.where(unnamed)).select(rows.columns))
+        else:
+            kept = unrelated(rows).select(rows.columns)
+        rest[name] = kept
+    return rest

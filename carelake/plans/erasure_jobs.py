@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.erasure import mark_erased
+from carelake.operators.erasure import remaining_rows
 from carelake.plans.history_jobs import update_patient_history
 from carelake.plans.incremental import refresh_warehouse
 from carelake.plans.inputs import Clock
@@ -28,17 +28,19 @@ def erase_patients(spark: SparkSession, root: str, patients: DataFrame, target:
     hold the patients, and this job deletes no files. Returns rows before and rows erased per table.
     """
     target = target.rstrip("/")
-    marked = mark_erased({name: read_raw(spark, root, name) for name in TABLES}, patients)
+    tables = {name: read_raw(spark, root, name) for name in TABLES}
     stored = {}
-    for name, rows in marked.items():
-        rest = rows.where(~F.col("erased")).drop("erased")
+    for name, rest in remaining_rows(tables, patients).items():
         stored[name] = StoredTable(write_table(rest, f"{target}/raw/{name}"), ("",), rest.schema)
     Warehouse(spark, f"{target}/raw").release(stored)
     refresh_warehouse(spark, {name: stored[name].read(spark) for name in ("patients", "visits", "lab_results")}, f"{target}/warehouse", clock)
     update_patient_history(spark, f"{target}/history", stored["patient_updates"].read(spark))
+    # What was not stored was erased; counting both tables reads no column.
+    rows = F.count(F.lit(1))
     counts = [
-        rows.agg(F.count(F.lit(1)).alias("rows_before"), F.count_if("erased").alias("rows_erased")).select(F.lit(name).alias("table_name"), "rows_before", "rows_erased")
-        for name, rows in marked.items()
+        tables[name].agg(rows.alias("rows_before")).crossJoin(stored[name].read(spark).agg(rows.alias("rows_after")))
+        .select(F.lit(name).alias("table_name"), "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_erased"))
+        for name in TABLES
     ]
     return reduce(DataFrame.unionByName, counts)
 

@@ -5,6 +5,7 @@ import inspect
 
 import pytest
 
+from carelake.operators.erasure import remaining_rows
 from carelake.operators.quality import CLINICAL_CHECKS, quality_report
 from carelake.plans import model_jobs
 from carelake.plans.inputs import staged_labs, staged_patients, staged_visits
@@ -45,6 +46,17 @@ def test_quality_report_reads_each_table_once(spark, sf01):
     assert plan_text(report).count("FileScan") == 3
 
 
+def test_erasing_patients_shuffles_no_row_that_names_its_patient(spark, sf01):
+    """Also where a table is too large for Spark to send one side of a join around by itself."""
+    tables = {name: read_raw(spark, sf01, name) for name in ("visits", "lab_results", "insurance_periods")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(remaining_rows(tables, tables["visits"].where("department = 'Cardiology'"))["insurance_periods"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 @pytest.mark.parametrize("stage", [staged_patients, staged_visits, staged_labs])
 def test_staging_is_one_stage_with_pushed_key_filters(spark, sf01, stage):
     text = plan_text(stage(spark, sf01))
