@@ -6,7 +6,7 @@ import inspect
 import pytest
 
 from carelake.operators.erasure import remaining_rows
-from carelake.operators.quality import CLINICAL_CHECKS, quality_report
+from carelake.operators.quality import CLINICAL_CHECKS, count_distinct_rows, quality_report
 from carelake.plans import model_jobs
 from carelake.plans.inputs import staged_labs, staged_patients, staged_visits
 from carelake.plans.mart_jobs import department_metrics, patient_summary
@@ -46,6 +46,11 @@ def test_quality_report_reads_each_table_once(spark, sf01):
     assert plan_text(report).count("FileScan") == 3
 
 
+def test_distinct_rows_are_counted_without_a_join(spark, sf01):
+    text = plan_text(count_distinct_rows(read_raw(spark, sf01, "lab_results")))
+    assert text.count("FileScan") == 1 and "Join" not in text and "Subquery" not in text
+
+
 def test_erasing_patients_shuffles_no_row_that_names_its_patient(spark, sf01):
     """Also where a table is too large for Spark to send one side of a join around by itself."""
     tables = {name: read_raw(spark, sf01, name) for name in ("visits", "lab_results", "insurance_periods")}
