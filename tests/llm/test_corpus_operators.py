@@ -459,3 +459,15 @@ def test_limits_are_learned_from_every_good_text(spark):
     limits = {band.size: band.most for band in quality_rules.learn_limits(docs, labels)}
     ratios = sorted(r.compression for r in quality_rules.judge_quality(docs).collect())
     assert ratios[-2] <= limits[300] <= ratios[-1] + 0.001 and limits[600] == float("inf")
+
+
+def test_a_text_unlike_all_good_ones_is_dropped(spark):
+    """The good texts are those whose labels come last in the order of hashed ids. All texts are random words, made up here."""
+    labels = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    last = [r.doc_id for r in labels.orderBy(F.xxhash64("doc_id").desc()).limit(150).collect()]
+    letters = random.Random(6)
+    words = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(9_020)]
+    texts = [(i, " ".join(words[60 * n : 60 * n + 60])) for n, i in enumerate(last)]
+    docs = spark.createDataFrame([*texts, (-1, " ".join(letters.choices(words[-20:], k=60)))], "doc_id bigint, text string")
+    assert {-1} < {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()}
+    assert -1 not in {r.doc_id for r in quality_rules.keep_good_documents(docs, labels).collect()}
