@@ -151,10 +151,12 @@ def learn_limits(docs: DataFrame, labels: DataFrame, kept_share: float = 0.995)
     texts in scripts with more bytes per character, get no limit.
     """
     text = F.col("text")
-    texts = docs.where(F.octet_length(text) <= BYTES_PER_CHARACTER * F.length(text)).join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    measured = judge_quality(texts.select("text", F.octet_length(text).alias("size")), keep_text=False).where("kept")
+    texts = docs.where(F.octet_length(text) <= BYTES_PER_CHARACTER * F.length(text)).select("doc_id", "text", F.octet_length(text).alias("size"))
     length = sum((F.col("size") >= size).cast("int") for size in LEARNED_SIZES) - 1
-    counts = measured.groupBy(length.alias("length"), F.ceil(F.col("compression") * 1000).alias("thousandths")).count().toPandas().sort_values("thousandths")
+    # The labels meet the measured ratios, not the texts: a join of large tables moves its rows.
+    measured = judge_quality(texts, keep_text=False).where("kept").select("doc_id", length.alias("length"), F.ceil(F.col("compression") * 1000).alias("thousandths"))
+    good = measured.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    counts = good.groupBy("length", "thousandths").count().toPandas().sort_values("thousandths")
     limits = []
     for i, size in enumerate(LEARNED_SIZES):
         alike = counts[counts["length"] == i]

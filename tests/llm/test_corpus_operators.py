@@ -471,3 +471,12 @@ def test_a_text_unlike_all_good_ones_is_dropped(spark):
     docs = spark.createDataFrame([*texts, (-1, " ".join(letters.choices(words[-20:], k=60)))], "doc_id bigint, text string")
     assert {-1} < {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()}
     assert -1 not in {r.doc_id for r in quality_rules.keep_good_documents(docs, labels).collect()}
+
+
+def test_limits_are_learned_without_moving_texts(spark, monkeypatch):
+    """Texts are measured where they are read; only their ratios are joined with the labels. The texts are made up here."""
+    docs = spark.createDataFrame([(i, f"text {i} " * 60) for i in range(3)], "doc_id bigint, text string")
+    judge, measured = quality_rules.judge_quality, []
+    monkeypatch.setattr(quality_rules, "judge_quality", lambda texts, **options: measured.append(texts) or judge(texts, **options))
+    quality_rules.learn_limits(docs, spark.createDataFrame([(1, 1)], "doc_id bigint, quality int"))
+    assert [("Join" in plan, "Exchange" in plan) for plan in (x._jdf.queryExecution().toString() for x in measured)] == [(False, False)]
