@@ -52,6 +52,12 @@ def test_quality_report_deals_keys_out_before_tables_meet(spark, sf01):
     assert "REPARTITION_BY_NUM" in plan_text(report)
 
 
+def test_quality_report_holds_no_keys_before_dealing_them_out(spark, sf01):
+    tables = {name: read_raw(spark, sf01, name) for name in ("patients", "visits", "lab_results")}
+    text = plan_text(quality_report(tables, [check for check in CLINICAL_CHECKS if check.model in tables]))
+    assert "Aggregate" in text and "Aggregate" not in text.partition("REPARTITION_BY_NUM")[2]
+
+
 def test_distinct_rows_are_counted_without_a_join(spark, sf01):
     text = plan_text(count_distinct_rows(read_raw(spark, sf01, "lab_results")))
     assert text.count("FileScan") == 1 and "Join" not in text and "Subquery" not in text
