@@ -81,6 +81,11 @@ def test_staging_is_one_stage_with_pushed_key_filters(spark, sf01, stage):
     assert "PushedFilters: [IsNotNull(" in text
 
 
+def test_a_lab_result_is_parsed_once(spark, sf01):
+    text = plan_text(staged_labs(spark, sf01).select("numeric_result_value", "is_abnormal", "result_status"))
+    assert text.count("RLIKE") == 1
+
+
 def test_patient_mart_reads_only_needed_columns(spark, sf01):
     text = plan_text(patient_summary(spark, sf01))
     assert "treatment_plan" not in text and "chief_complaint" not in text

@@ -13,6 +13,7 @@ from carelake.operators import daily_parts, history, marts, staging
 from carelake.plans import erasure_jobs, history_jobs, incremental, model_jobs, nightly
 from carelake.plans.ingest import ExtractRefused, ingest_extracts, load_extracts
 from carelake.plans.inputs import Clock
+from carelake.sources import sinks
 from carelake.sources.keyed import KeyedTable
 from carelake.sources.raw import read_raw
 from carelake.sources.releases import StoredTable, Warehouse
@@ -71,6 +72,14 @@ def test_only_changed_days_are_written(spark, raw, tmp_path):
     assert gone not in runs and (runs[changed], runs[same]) == (2, 1)
 
 
+def test_rows_are_dealt_to_all_cores_alike(spark, monkeypatch):
+    """Five tasks on four cores would take as long as eight."""
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
+    rows = spark.range(100 * cores + 1).select("id", (F.col("id") % 50).alias("day"))
+    assert sinks.cluster_rows(rows, ["day"], ["id"]).rdd.getNumPartitions() == 2 * cores
+
+
 def test_a_result_ages_without_being_written_again(spark, raw, tmp_path):
     folder = str(tmp_path / "warehouse")
     clock = Clock()
