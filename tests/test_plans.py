@@ -5,6 +5,7 @@ import inspect
 
 import pytest
 
+from carelake.operators.daily_parts import department_parts
 from carelake.operators.erasure import remaining_rows
 from carelake.operators.quality import CLINICAL_CHECKS, count_distinct_rows, quality_report
 from carelake.plans import model_jobs
@@ -46,6 +47,11 @@ def test_quality_report_reads_each_table_once(spark, sf01):
     assert plan_text(report).count("FileScan") == 3
 
 
+def test_arrivals_read_the_visits_once(spark, sf01):
+    parts = department_parts(staged_visits(spark, sf01), staged_labs(spark, sf01))
+    assert plan_text(parts["department_day_arrivals"]).count("FileScan") == 1
+
+
 def test_quality_report_deals_keys_out_before_tables_meet(spark, sf01):
     tables = {name: read_raw(spark, sf01, name) for name in ("patients", "visits", "lab_results")}
     report = quality_report(tables, [check for check in CLINICAL_CHECKS if check.model in tables])

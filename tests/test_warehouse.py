@@ -72,6 +72,17 @@ def test_only_changed_days_are_written(spark, raw, tmp_path):
     assert gone not in runs and (runs[changed], runs[same]) == (2, 1)
 
 
+def test_only_changed_days_are_added_up(spark, raw, tmp_path, monkeypatch):
+    folder, late = str(tmp_path / "warehouse"), F.col("visit_date") == "2024-12-20"
+    incremental.refresh_warehouse(spark, raw | {"visits": raw["visits"].where(~late)}, folder, Clock())
+    summed, add_up = [], daily_parts.department_days
+    monkeypatch.setattr(daily_parts, "department_days", lambda visits: summed.append(visits) or add_up(visits))
+    incremental.refresh_warehouse(spark, raw, folder, Clock())
+    assert [str(r.visit_date) for r in summed[-1].select("visit_date").distinct().collect()] == ["2024-12-20"]
+    wanted = add_up(staging.stg_visits(raw["visits"], Clock().run_ts))
+    assert_frames_close(Warehouse(spark, folder).read("department_days"), wanted)
+
+
 def test_rows_are_dealt_to_all_cores_alike(spark, monkeypatch):
     """Five tasks on four cores would take as long as eight."""
     cores = spark.sparkContext.defaultParallelism
